@@ -16,6 +16,7 @@ _DAY_MONTH_YEAR = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
 
 
 def _try(c: Column, pattern: str, fmt: str) -> Column:
+    # try_to_date alone accepts looser spellings; the pattern keeps each format strict.
     return F.when(c.rlike(pattern), F.try_to_date(c, fmt))
 
 

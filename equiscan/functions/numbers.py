@@ -79,3 +79,23 @@ def variant_number(v: Column, text_rule=decimal_text, drop_commas: bool = False)
         text = F.replace(text, F.lit(","), F.lit(""))
     return (F.when(is_numeric_type(kind), F.try_variant_get(v, "$", "double"))
             .when(kind == "STRING", text_rule(text)))
+
+
+def scaled_round_half_up(x: Column, digits: int) -> Column:
+    """``|x| * 10**digits`` rounded to an integer on the exact binary value, ties away from zero.
+
+    Returns a bigint (the sign is left to the caller), as a display formatter
+    needs the digits, not a double.
+    """
+    a = F.abs(x)
+    scale = float(10 ** digits)
+    y = a * F.lit(scale)
+    c = a * F.lit(134217729.0)
+    h = c - (c - a)
+    err = (h * F.lit(scale) - y) + (a - h) * F.lit(scale)
+    lo = F.floor(y).cast("double")
+    on_half = (y - lo) == F.lit(0.5)
+    n = (F.when(on_half & (err < 0), lo)
+         .when(on_half, lo + F.lit(1.0))
+         .otherwise(F.rint(y)))
+    return F.when(y < F.lit(9.0e18), n.cast("bigint"))

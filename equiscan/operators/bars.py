@@ -15,7 +15,7 @@ from equiscan import schemas
 from equiscan.functions.dates import bar_date, iso_day
 from equiscan.functions.numbers import finite, r2
 from equiscan.functions.text import to_ticker
-from equiscan.operators.fetches import distinct_fetches, json_array_text
+from equiscan.operators.fetches import distinct_fetches, json_array_text, spread
 
 WINDOW_DAYS = 365
 
@@ -36,8 +36,7 @@ PERIODS = {"1mo": 31, "3mo": 92, "6mo": 183, "1y": 366}
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 BAR_ELEMENT = ("array<struct<pos:int,date:date,open_price:double,high_price:double,"
-               "low_price:double,close_price:double,volume:bigint,ok:boolean,in_window:boolean,"
-               "keys:array<string>>>")
+               "low_price:double,close_price:double,volume:bigint,ok:boolean,in_window:boolean>>")
 
 
 def _first_filled(m: Column, keys: list[str]) -> Column:
@@ -48,34 +47,59 @@ def _number(text: Column) -> Column:
     return finite(F.when(text.rlike(_NUMBER), text.try_cast("double")))
 
 
-def parse_bars(raw_bars: DataFrame) -> DataFrame:
+def parse_bars(raw_bars: DataFrame, with_keys: bool = False) -> DataFrame:
     """Per fetch row, every bar object typed, with ``ok`` (all fields read) and ``in_window``.
 
-    Payloads that are not JSON arrays give a NULL ``bars`` column.
+    Payloads that are not JSON arrays give a NULL ``bars`` column. With
+    ``with_keys``, a ``first_bad_keys`` column holds the keys of the first
+    malformed object. The work is
+    three chained array passes (pick texts, read them, round), so every
+    expression refers to a struct field of the previous pass instead of
+    repeating the lookups it depends on.
     """
-    items = F.from_json(F.col("payload"), "array<map<string,string>>")
+    items = F.when(json_array_text(F.col("payload")),
+                   F.from_json(F.col("payload"), "array<map<string,string>>"))
     fetch_day = F.to_date(F.col("fetched_at"))
+    prices = ["open_price", "high_price", "low_price", "close_price"]
 
-    def one(m: Column, i: Column) -> Column:
-        d = bar_date(_first_filled(m, ALIASES["date"]))
-        prices = {k: r2(_number(_first_filled(m, ALIASES[k])))
-                  for k in ("open_price", "high_price", "low_price", "close_price")}
-        vol = _number(_first_filled(m, ALIASES["volume"]))
-        volume = F.when(F.abs(vol) < F.lit(9.2e18), vol.cast("bigint"))
-        ok = d.isNotNull() & volume.isNotNull()
-        for c in prices.values():
-            ok = ok & c.isNotNull()
-        in_window = (d >= F.date_sub(fetch_day, WINDOW_DAYS)) & (d <= fetch_day)
-        return F.struct(i.alias("pos"), d.alias("date"), *[c.alias(k) for k, c in prices.items()],
-                        volume.alias("volume"), ok.alias("ok"), in_window.alias("in_window"),
-                        F.map_keys(m).alias("keys"))
-
-    bars = F.when(json_array_text(F.col("payload")), F.transform(items, one))
-    return raw_bars.select("symbol", "fetched_at", bars.cast(BAR_ELEMENT).alias("bars"))
+    def pick(m: Column, i: Column) -> Column:
+        return F.struct(i.alias("pos"), *[_first_filled(m, ALIASES[k]).alias(k) for k in ALIASES])
 
+    def read(r: Column) -> Column:
+        return F.struct(r["pos"].alias("pos"), bar_date(r["date"]).alias("date"),
+                        *[_number(r[k]).alias(k) for k in prices + ["volume"]])
 
-def _distinct_parsed(raw_bars: DataFrame) -> DataFrame:
-    return distinct_fetches(parse_bars(raw_bars).filter(F.col("bars").isNotNull()))
+    def finish(r: Column) -> Column:
+        vol = r["volume"]
+        volume = F.when(F.abs(vol) < F.lit(9.2e18), vol.cast("bigint"))
+        ok = r["date"].isNotNull() & volume.isNotNull()
+        for k in prices:
+            ok = ok & r[k].isNotNull()
+        in_window = (r["date"] >= F.date_sub(fetch_day, WINDOW_DAYS)) & (r["date"] <= fetch_day)
+        return F.struct(r["pos"].alias("pos"), r["date"].alias("date"),
+                        *[r2(r[k]).alias(k) for k in prices], volume.alias("volume"),
+                        ok.alias("ok"), in_window.alias("in_window"))
+
+    extra = ["items"] if with_keys else []
+    picked = spread(raw_bars).select("symbol", "fetched_at", items.alias("items")).select(
+        "symbol", "fetched_at", *extra,
+        F.transform("items", pick).alias("bars"))
+    typed = picked.select("symbol", "fetched_at", *extra, F.transform("bars", read).alias("bars"))
+    out = typed.select("symbol", "fetched_at", *extra,
+                       F.transform("bars", finish).cast(BAR_ELEMENT).alias("bars"))
+    if with_keys:
+        first_bad = F.try_element_at(F.filter("bars", lambda b: ~b["ok"]), F.lit(1))["pos"]
+        out = out.select("symbol", "fetched_at", "bars", F.map_keys(
+            F.try_element_at(F.col("items"), first_bad + 1)).alias("first_bad_keys"))
+    return out
+
+
+def _distinct_parsed(raw_bars: DataFrame, with_keys: bool = False) -> DataFrame:
+    # Filter on the payload text before parsing and on the result only after the
+    # de-duplication: a filter on the parsed column would be pushed below the
+    # projection and parse every payload twice.
+    arrays = raw_bars.filter(json_array_text(F.col("payload")))
+    return distinct_fetches(parse_bars(arrays, with_keys)).filter(F.col("bars").isNotNull())
 
 
 def normalize_bars(raw_bars: DataFrame) -> DataFrame:
@@ -91,13 +115,12 @@ def normalize_bars(raw_bars: DataFrame) -> DataFrame:
 
 def bar_quality(raw_bars: DataFrame) -> DataFrame:
     """Accepted and skipped bar objects per fetch, with the keys of the first malformed one."""
-    per_fetch = _distinct_parsed(raw_bars)
-    bad = F.filter("bars", lambda b: ~b["ok"])
+    per_fetch = _distinct_parsed(raw_bars, with_keys=True)
     return per_fetch.select(
         "symbol", "fetched_at",
         F.size(F.filter("bars", lambda b: b["ok"] & b["in_window"])).cast("bigint").alias("accepted"),
-        F.size(bad).cast("bigint").alias("skipped"),
-        F.try_element_at(bad, F.lit(1))["keys"].alias("first_bad_keys"))
+        F.size(F.filter("bars", lambda b: ~b["ok"])).cast("bigint").alias("skipped"),
+        "first_bad_keys")
 
 
 def purge_undated_bars(bar_history: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from equiscan.functions.numbers import PLAIN_DECIMAL, r2, strip_space
 from equiscan.operators.html_parse import page_figures
 from equiscan.schemas import PAGE_FIELDS
+from equiscan.session import ship_package
 
 VIEW_PRIORITY = {"consolidated": 0, "standalone": 1}
 USABLE_MARKER = "top-ratios"
@@ -59,12 +60,13 @@ def _parse_batches(batches):
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Raw ratio items and statement rows of each selected page."""
+    ship_package(pages.sparkSession)
     return pages.select("symbol", "fetched_at", "page_view", "html") \
         .mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
 def _last_per_key(arr: Column, key) -> Column:
-    """Keep the last element of each key, in the original order."""
+    """Keep the last element of each key, in the original order (``arr`` should be a column)."""
     return F.filter(arr, lambda x, i: F.size(F.filter(
         F.slice(arr, i + 2, F.greatest(F.size(arr), F.lit(1))), lambda y: key(y) == key(x))) == 0)
 
@@ -75,32 +77,35 @@ def page_number(text: Column) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
-def ratio_items(parsed: DataFrame) -> DataFrame:
-    """Per page, ``ratios`` as cleaned (label, value) items, one per label (the last one)."""
-    items = F.transform("ratios", lambda r: F.struct(
-        strip_space(F.substring_index(r["name"], "#", 1)).alias("label"),
-        page_number(r["number"]).alias("value")))
-    return parsed.withColumn("ratio_items", items).withColumn(
-        "ratio_items", _last_per_key(F.col("ratio_items"), lambda x: x["label"]))
+def _items(parsed: DataFrame) -> DataFrame:
+    """Cleaned ``ratio_items`` (label, value) and ``statement_items`` (section, label, cells).
 
-
-def statement_items(parsed: DataFrame) -> DataFrame:
-    """Per page, statement rows as (section, label, cells), one per section and label (the last)."""
-    items = F.transform("rows", lambda r: F.struct(
-        r["section"].alias("section"),
-        F.try_element_at(r["cells"], F.lit(1)).alias("label"),
-        F.slice(r["cells"], 2, F.greatest(F.size(r["cells"]), F.lit(1))).alias("cells")))
-    return parsed.withColumn("statement_items", items).withColumn(
-        "statement_items", _last_per_key(F.col("statement_items"),
-                                         lambda x: F.struct(x["section"], x["label"])))
+    Each is de-duplicated on its key keeping the last occurrence. The steps are
+    separate projections so that no large array expression is repeated.
+    """
+    step = parsed.select(
+        "symbol", "fetched_at",
+        F.transform("ratios", lambda r: F.struct(
+            strip_space(F.substring_index(r["name"], "#", 1)).alias("label"),
+            page_number(r["number"]).alias("value"))).alias("ratio_items"),
+        F.transform("rows", lambda r: F.struct(
+            r["section"].alias("section"),
+            F.try_element_at(r["cells"], F.lit(1)).alias("label"),
+            F.slice(r["cells"], 2, F.greatest(F.size(r["cells"]), F.lit(1))).alias("cells")))
+        .alias("statement_items"))
+    return step.select(
+        "symbol", "fetched_at",
+        _last_per_key(F.col("ratio_items"), lambda x: x["label"]).alias("ratio_items"),
+        _last_per_key(F.col("statement_items"), lambda x: F.struct(x["section"], x["label"]))
+        .alias("statement_items"))
 
 
 def extract_top_ratios(parsed: DataFrame) -> DataFrame:
-    return ratio_items(parsed).select("symbol", "fetched_at", F.inline("ratio_items"))
+    return _items(parsed).select("symbol", "fetched_at", F.inline("ratio_items"))
 
 
 def extract_statements(parsed: DataFrame) -> DataFrame:
-    return statement_items(parsed).select("symbol", "fetched_at", F.inline("statement_items"))
+    return _items(parsed).select("symbol", "fetched_at", F.inline("statement_items"))
 
 
 def _clean_cell(c: Column) -> Column:
@@ -120,63 +125,64 @@ def _cell_value(cell: Column) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
-def statement_values(items: Column) -> dict[str, Column]:
-    """The six latest line items of one page's statement items."""
-    def latest(section: str, label: str) -> Column:
-        return _cell_value(_deciding_cell(items, section, label))
+# Statement line items: (output, section, row label).
+STATEMENT_ITEMS = [
+    ("borrowings_plus", "balance-sheet", "Borrowings+"),
+    ("borrowings_plain", "balance-sheet", "Borrowings"),
+    ("equity_capital", "balance-sheet", "Equity Capital"),
+    ("reserves", "balance-sheet", "Reserves"),
+    ("investments", "balance-sheet", "Investments"),
+    ("operating_profit", "profit-loss", "Operating Profit"),
+    ("opm", "profit-loss", "OPM %"),
+]
+LATEST_COLUMNS = ["borrowings", "equity_capital", "reserves", "investments", "operating_profit", "opm"]
+
+# Headline ratios: (output, label).
+RATIO_LABELS = [("stock_pe", "Stock P/E"), ("current_price", "Current Price"), ("book_value", "Book Value"),
+                ("market_cap", "Market Cap"), ("roe", "ROE"), ("roce", "ROCE"),
+                ("dividend_yield", "Dividend Yield")]
 
-    plus = _deciding_cell(items, "balance-sheet", "Borrowings+")
-    borrowings = F.when(plus.isNotNull(), _cell_value(plus)) \
-        .otherwise(latest("balance-sheet", "Borrowings"))
-    return {
-        "borrowings": borrowings,
-        "equity_capital": latest("balance-sheet", "Equity Capital"),
-        "reserves": latest("balance-sheet", "Reserves"),
-        "investments": latest("balance-sheet", "Investments"),
-        "operating_profit": latest("profit-loss", "Operating Profit"),
-        "opm": latest("profit-loss", "OPM %"),
-    }
+
+def _with_statement_values(items: DataFrame, keep: list[str]) -> DataFrame:
+    """The six latest line items, computed in steps: deciding cells first, then values."""
+    cells = items.select("symbol", "fetched_at", *keep, *[
+        _deciding_cell(F.col("statement_items"), sec, label).alias(f"{name}_cell")
+        for name, sec, label in STATEMENT_ITEMS])
+    values = {name: _cell_value(F.col(f"{name}_cell")) for name, _, _ in STATEMENT_ITEMS}
+    values["borrowings"] = F.when(F.col("borrowings_plus_cell").isNotNull(), values["borrowings_plus"]) \
+        .otherwise(values["borrowings_plain"])
+    return cells.select("symbol", "fetched_at", *keep, *[values[c].alias(c) for c in LATEST_COLUMNS])
 
 
 def latest_statement_values(parsed: DataFrame) -> DataFrame:
-    vals = statement_values(F.col("statement_items"))
-    return statement_items(parsed).select("symbol", "fetched_at",
-                                          *[c.alias(n) for n, c in vals.items()])
+    return _with_statement_values(_items(parsed), [])
 
 
 def _ratio(items: Column, label: str) -> Column:
     return F.try_element_at(F.filter(items, lambda x: x["label"] == label), F.lit(-1))["value"]
 
 
-def valuation_columns(ratios: Column, statements: Column) -> dict[str, Column]:
-    """The nine page fields from cleaned ratio and statement items."""
-    s = statement_values(statements)
-    price, book = _ratio(ratios, "Current Price"), _ratio(ratios, "Book Value")
-    cap = _ratio(ratios, "Market Cap")
-    equity = s["equity_capital"] + s["reserves"]
-    op = s["operating_profit"]
-    invest = F.coalesce(s["investments"], F.lit(0.0))
-    return {
-        "pe_ratio": _ratio(ratios, "Stock P/E"),
-        "price_to_book": F.when(price.isNotNull() & book.isNotNull() & (price != 0) & (book != 0),
-                                r2(price / book)),
-        "ev_ebitda": F.when(cap.isNotNull() & s["borrowings"].isNotNull() & (op > 0),
-                            r2((cap + s["borrowings"] - invest) / op)),
-        "roe": _ratio(ratios, "ROE"),
-        "roce": _ratio(ratios, "ROCE"),
-        "opm": s["opm"],
-        "dividend_yield": _ratio(ratios, "Dividend Yield"),
-        "book_value_per_share": book,
-        "debt_to_equity": F.when(s["borrowings"].isNotNull() & equity.isNotNull() & (equity > 0),
-                                 r2(s["borrowings"] / equity)),
-    }
-
-
 def derive_valuation(parsed: DataFrame) -> DataFrame:
     """Valuation and return ratios of each selected page."""
-    df = statement_items(ratio_items(parsed))
-    cols = valuation_columns(F.col("ratio_items"), F.col("statement_items"))
-    return df.select("symbol", "fetched_at", *[cols[n].alias(n) for n in PAGE_FIELDS])
+    items = _items(parsed)
+    ratios = items.select("symbol", "fetched_at", "statement_items", *[
+        _ratio(F.col("ratio_items"), label).alias(name) for name, label in RATIO_LABELS])
+    v = _with_statement_values(ratios, [n for n, _ in RATIO_LABELS])
+    price, book, cap = F.col("current_price"), F.col("book_value"), F.col("market_cap")
+    borrow, op = F.col("borrowings"), F.col("operating_profit")
+    equity = F.col("equity_capital") + F.col("reserves")
+    raw = v.select(
+        "symbol", "fetched_at",
+        F.col("stock_pe").alias("pe_ratio"),
+        F.when(price.isNotNull() & book.isNotNull() & (price != 0) & (book != 0), price / book)
+        .alias("pb_raw"),
+        F.when(cap.isNotNull() & borrow.isNotNull() & (op > 0),
+               (cap + borrow - F.coalesce(F.col("investments"), F.lit(0.0))) / op).alias("ev_raw"),
+        "roe", "roce", "opm", "dividend_yield", book.alias("book_value_per_share"),
+        F.when(borrow.isNotNull() & equity.isNotNull() & (equity > 0), borrow / equity).alias("de_raw"))
+    out = {"price_to_book": r2(F.col("pb_raw")), "ev_ebitda": r2(F.col("ev_raw")),
+           "debt_to_equity": r2(F.col("de_raw"))}
+    return raw.select("symbol", "fetched_at", *[out.get(n, F.col(n)).alias(n) for n in PAGE_FIELDS])
 
 
 def field_coverage(valuation: DataFrame) -> DataFrame:

@@ -71,39 +71,50 @@ def _ratio(v: Column) -> tuple[Column, Column]:
     return value, bad
 
 
+# Quote fields read from the payload: (output, JSON path).
+_PATHS = [
+    ("meta_price", "$.metaData.lastPrice"), ("trade_price", "$.tradeInfo.lastPrice"),
+    ("pe_v", "$.secInfo.pdSymbolPe"), ("ipe_v", "$.secInfo.pdSectorPe"),
+    ("name_v", "$.metaData.companyName"), ("sector_v", "$.secInfo.sector"),
+    ("industry_v", "$.secInfo.basicIndustry"), ("day_high", "$.metaData.dayHigh"),
+    ("day_low", "$.metaData.dayLow"), ("fifty_two_week_high", "$.priceInfo.yearHigh"),
+    ("fifty_two_week_low", "$.priceInfo.yearLow"), ("previous_close", "$.metaData.previousClose"),
+    ("market_cap", "$.tradeInfo.totalMarketCap"), ("face_value", "$.tradeInfo.faceValue"),
+]
+_PLAIN_NUMBERS = ["day_high", "day_low", "fifty_two_week_high", "fifty_two_week_low", "previous_close",
+                  "market_cap", "face_value"]
+
+
 def parse_quotes(raw_quotes: DataFrame) -> DataFrame:
-    """Every landed quote row with its typed fields and a reject reason (NULL when usable)."""
-    v = F.try_parse_json("payload")
-    df = raw_quotes.select("symbol", "fetched_at", "payload", v.alias("v"))
-    v = F.col("v")
-    meta_price = _at(v, "$.metaData.lastPrice")
-    price = F.when(_filled(meta_price), _number(meta_price)) \
-        .otherwise(_number(_at(v, "$.tradeInfo.lastPrice")))
-    pe, pe_bad = _ratio(_at(v, "$.secInfo.pdSymbolPe"))
-    ipe, ipe_bad = _ratio(_at(v, "$.secInfo.pdSectorPe"))
-    name = _at(v, "$.metaData.companyName")
+    """Every landed quote row with its typed fields and a reject reason (NULL when usable).
+
+    The payload is parsed once; the fields are pulled out as variants in one
+    projection and typed in the next.
+    """
+    parsed = raw_quotes.select("symbol", "fetched_at", "payload",
+                               F.try_parse_json("payload").alias("v"))
+    fields = parsed.select("symbol", "fetched_at", "payload", "v",
+                           *[_at(F.col("v"), path).alias(name) for name, path in _PATHS])
+    pe, pe_bad = _ratio(F.col("pe_v"))
+    ipe, ipe_bad = _ratio(F.col("ipe_v"))
+    meta = F.col("meta_price")
+    price = F.when(_filled(meta), _number(meta)).otherwise(_number(F.col("trade_price")))
+    name = F.col("name_v")
     reason = (F.when(F.col("payload").isNull(), "no_payload")
-              .when(v.isNull(), "bad_json")
+              .when(F.col("v").isNull(), "bad_json")
               .when(~json_object_text(F.col("payload")), "not_object")
               .when(pe_bad | ipe_bad, "bad_pe"))
-    out = df.select(
+    out = fields.select(
         "symbol", "fetched_at",
         reason.alias("reason"),
         to_ticker(F.col("symbol")).alias("ticker"),
         F.coalesce(F.when(_kind(name) == "STRING", _text(name)), F.col("symbol")).alias("company_name"),
-        _text(_at(v, "$.secInfo.sector")).alias("sector"),
-        _text(_at(v, "$.secInfo.basicIndustry")).alias("industry"),
+        _text(F.col("sector_v")).alias("sector"),
+        _text(F.col("industry_v")).alias("industry"),
         price.alias("current_price"),
-        _number(_at(v, "$.metaData.dayHigh")).alias("day_high"),
-        _number(_at(v, "$.metaData.dayLow")).alias("day_low"),
-        _number(_at(v, "$.priceInfo.yearHigh")).alias("fifty_two_week_high"),
-        _number(_at(v, "$.priceInfo.yearLow")).alias("fifty_two_week_low"),
-        _number(_at(v, "$.metaData.previousClose")).alias("previous_close"),
-        _number(_at(v, "$.tradeInfo.totalMarketCap")).alias("market_cap"),
+        *[_number(F.col(n)).alias(n) for n in _PLAIN_NUMBERS],
         pe.alias("pe_ratio"),
-        ipe.alias("industry_pe"),
-        _number(_at(v, "$.tradeInfo.faceValue")).alias("face_value"),
-    )
+        ipe.alias("industry_pe"))
     return out.withColumn("eps", eps_expr(F.col("current_price"), F.col("pe_ratio")))
 
 
@@ -114,14 +125,16 @@ def eps_expr(price: Column, pe: Column) -> Column:
 
 def normalize_quotes(raw_quotes: DataFrame) -> DataFrame:
     """One typed row per distinct usable quote fetch."""
-    parsed = parse_quotes(raw_quotes).filter(F.col("reason").isNull()).select(*QUOTE_FIELDS)
-    return distinct_fetches(parsed)
+    # De-duplicate before filtering: a filter on the parsed reason would be pushed
+    # below the projection and parse each payload twice.
+    parsed = distinct_fetches(parse_quotes(raw_quotes).drop("payload", "v"))
+    return parsed.filter(F.col("reason").isNull()).select(*QUOTE_FIELDS)
 
 
 def quote_rejects(raw_quotes: DataFrame) -> DataFrame:
     """One row per distinct quote fetch that cannot update a snapshot, with the reason."""
-    parsed = parse_quotes(raw_quotes).filter(F.col("reason").isNotNull())
-    return distinct_fetches(parsed.select("symbol", "fetched_at", "reason"))
+    parsed = distinct_fetches(parse_quotes(raw_quotes).select("symbol", "fetched_at", "reason"))
+    return parsed.filter(F.col("reason").isNotNull())
 
 
 def derive_eps(quotes: DataFrame) -> DataFrame:

@@ -37,3 +37,42 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, kind: str) -> str:
     """A fresh folder under the work folder for one run of a writing job."""
     return f"{work_dir(spark)}/equiscan/{kind}/{uuid.uuid4().hex}"
+
+
+_SHIPPED_CONF = "equiscan.pyfiles.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    The page parser runs in Python workers. On a cluster where the package is
+    not installed on every node, the package folder is zipped into the shared
+    work folder (or a fresh driver-side folder when none is set) and added with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import os
+    import shutil
+    import tempfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    try:
+        target = f"{work_dir(spark)}/equiscan/pyfiles/{uuid.uuid4().hex}"
+    except RuntimeError:
+        target = None
+    staging = tempfile.mkdtemp(prefix="equiscan-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "equiscan"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    if target is not None and target.startswith(("/", "file:")):
+        local_target = target[len("file:"):] if target.startswith("file:") else target
+        os.makedirs(local_target, exist_ok=True)
+        archive = shutil.copy(archive, local_target)
+    elif target is not None:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        dst = jvm.org.apache.hadoop.fs.Path(f"{target}/equiscan.zip")
+        dst.getFileSystem(conf).copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(archive), dst)
+        archive = f"{target}/equiscan.zip"
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
