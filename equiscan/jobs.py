@@ -358,3 +358,39 @@ def market_overview(spark, root) -> DataFrame:
 
 def sector_pe_quantiles_approx(spark, root) -> DataFrame:
     return summaries.sector_pe_quantiles_approx(_stocks(spark, root))
+
+
+# ---- streaming (run to completion over the landed files with an available-now trigger)
+
+def _stream_state(spark) -> "StreamState":
+    from equiscan.streaming.feeds import StreamState
+    return StreamState(spark, session.new_run_dir(spark, "stream"))
+
+
+def stream_append_bars(spark, root) -> DataFrame:
+    from equiscan.streaming import feeds as st
+    state = _stream_state(spark)
+    imported = _imported(spark, root)
+    st.stream_append_bars(spark, root, state, imported)
+    return st.prices_view(state, imported)
+
+
+def stream_latest_quotes(spark, root) -> DataFrame:
+    from equiscan.streaming import feeds as st
+    state = _stream_state(spark)
+    st.stream_latest_quotes(spark, root, state)
+    return st.stocks_view(state, _stocks(spark, root))
+
+
+def stream_tracked_requests(spark, root) -> DataFrame:
+    from equiscan.streaming import feeds as st
+    state = _stream_state(spark)
+    st.stream_tracked_requests(spark, root, state, _t(spark, root, "universe"))
+    return st.tracked_view(state)
+
+
+def stream_refresh(spark, root) -> DataFrame:
+    from equiscan.streaming import feeds as st
+    state = _stream_state(spark)
+    st.stream_refresh(spark, root, state, _t(spark, root, "universe"), _imported(spark, root))
+    return st.stocks_view(state, _stocks(spark, root))

@@ -256,3 +256,33 @@ def trend_all_periods(history: DataFrame, as_of=None) -> DataFrame:
         .filter(F.col("bars") > 0) \
         .select("period", "ticker", "first_close", "last_close", "bars",
                 (F.col("last_close") >= F.col("first_close")).alias("up"))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used to test the jobs above.
+MISSING_HISTORY_SQL = """
+SELECT u.symbol
+FROM universe u
+WHERE NOT EXISTS (
+  SELECT 1 FROM bar_history b
+  WHERE b.ticker = u.symbol || '.NS' AND b.bar_date IS NOT NULL AND b.bar_date <> '')
+"""
+
+PURGE_UNDATED_BARS_SQL = """
+SELECT * FROM bar_history WHERE bar_date IS NOT NULL AND bar_date <> ''
+"""
+
+IMPORT_BAR_HISTORY_SQL = """
+WITH dated AS (
+  SELECT *, CAST(try_strptime(left(bar_date, 10), '%Y-%m-%d') AS DATE) AS d
+  FROM bar_history
+  WHERE bar_date IS NOT NULL AND bar_date <> ''
+    AND regexp_full_match(left(bar_date, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY ticker, d
+    ORDER BY length(bar_date) <> 10, bar_date, close_price NULLS FIRST, open_price NULLS FIRST,
+             high_price NULLS FIRST, low_price NULLS FIRST, volume NULLS FIRST) AS rn
+  FROM dated WHERE d IS NOT NULL)
+SELECT ticker, d AS date, open_price, high_price, low_price, close_price, volume
+FROM ranked WHERE rn = 1
+"""

@@ -25,6 +25,8 @@ def spread(df: DataFrame) -> DataFrame:
     single row group; parsing it would then run on one or two cores. On large
     inputs the scan already has more splits than cores and this is a no-op.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -77,14 +77,14 @@ def page_number(text: Column) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
-def _items(parsed: DataFrame) -> DataFrame:
+def _items(parsed: DataFrame, keep: tuple = ()) -> DataFrame:
     """Cleaned ``ratio_items`` (label, value) and ``statement_items`` (section, label, cells).
 
     Each is de-duplicated on its key keeping the last occurrence. The steps are
     separate projections so that no large array expression is repeated.
     """
     step = parsed.select(
-        "symbol", "fetched_at",
+        "symbol", "fetched_at", *keep,
         F.transform("ratios", lambda r: F.struct(
             strip_space(F.substring_index(r["name"], "#", 1)).alias("label"),
             page_number(r["number"]).alias("value"))).alias("ratio_items"),
@@ -94,7 +94,7 @@ def _items(parsed: DataFrame) -> DataFrame:
             F.slice(r["cells"], 2, F.greatest(F.size(r["cells"]), F.lit(1))).alias("cells")))
         .alias("statement_items"))
     return step.select(
-        "symbol", "fetched_at",
+        "symbol", "fetched_at", *keep,
         _last_per_key(F.col("ratio_items"), lambda x: x["label"]).alias("ratio_items"),
         _last_per_key(F.col("statement_items"), lambda x: F.struct(x["section"], x["label"]))
         .alias("statement_items"))
@@ -162,17 +162,18 @@ def _ratio(items: Column, label: str) -> Column:
     return F.try_element_at(F.filter(items, lambda x: x["label"] == label), F.lit(-1))["value"]
 
 
-def derive_valuation(parsed: DataFrame) -> DataFrame:
-    """Valuation and return ratios of each selected page."""
-    items = _items(parsed)
-    ratios = items.select("symbol", "fetched_at", "statement_items", *[
+def derive_valuation(parsed: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Valuation and return ratios of each selected page (plus ``keep`` columns)."""
+    keep = tuple(keep)
+    items = _items(parsed, keep)
+    ratios = items.select("symbol", "fetched_at", *keep, "statement_items", *[
         _ratio(F.col("ratio_items"), label).alias(name) for name, label in RATIO_LABELS])
-    v = _with_statement_values(ratios, [n for n, _ in RATIO_LABELS])
+    v = _with_statement_values(ratios, [*keep, *[n for n, _ in RATIO_LABELS]])
     price, book, cap = F.col("current_price"), F.col("book_value"), F.col("market_cap")
     borrow, op = F.col("borrowings"), F.col("operating_profit")
     equity = F.col("equity_capital") + F.col("reserves")
     raw = v.select(
-        "symbol", "fetched_at",
+        "symbol", "fetched_at", *keep,
         F.col("stock_pe").alias("pe_ratio"),
         F.when(price.isNotNull() & book.isNotNull() & (price != 0) & (book != 0), price / book)
         .alias("pb_raw"),
@@ -182,7 +183,7 @@ def derive_valuation(parsed: DataFrame) -> DataFrame:
         F.when(borrow.isNotNull() & equity.isNotNull() & (equity > 0), borrow / equity).alias("de_raw"))
     out = {"price_to_book": r2(F.col("pb_raw")), "ev_ebitda": r2(F.col("ev_raw")),
            "debt_to_equity": r2(F.col("de_raw"))}
-    return raw.select("symbol", "fetched_at", *[out.get(n, F.col(n)).alias(n) for n in PAGE_FIELDS])
+    return raw.select("symbol", "fetched_at", *keep, *[out.get(n, F.col(n)).alias(n) for n in PAGE_FIELDS])
 
 
 def field_coverage(valuation: DataFrame) -> DataFrame:

@@ -199,3 +199,42 @@ def compare_matrix(stocks: DataFrame, wanted: DataFrame) -> DataFrame:
     return j.select("ticker", "position", F.inline(entries)).select(
         "metric", "metric_order", "ticker", strip_suffix(F.col("ticker")).alias("label"), "value"
     ).orderBy("metric_order", "position")
+
+
+# Reference SQL (DuckDB dialect) over the stored snapshot table, used to test the jobs above.
+_SCREEN_SELECT = ", ".join(schemas.SCREEN_COLUMNS)
+
+SCREEN_ALL_SQL = f"SELECT {_SCREEN_SELECT} FROM stock_snapshots"
+
+SORT_BY_MARKET_CAP_SQL = f"""
+SELECT {_SCREEN_SELECT},
+       CAST(row_number() OVER (ORDER BY market_cap DESC NULLS LAST, ticker) AS INTEGER) AS position
+FROM stock_snapshots
+ORDER BY position
+"""
+
+RATE_METRICS_SQL = """
+SELECT ticker,
+       CASE WHEN ev_ebitda IS NULL THEN 'neutral' WHEN ev_ebitda >= 20 THEN 'positive'
+            WHEN ev_ebitda >= 5 THEN 'mid' ELSE 'negative' END AS ev_ebitda_band,
+       CASE WHEN roe IS NULL THEN 'neutral' WHEN roe >= 20 THEN 'positive'
+            WHEN roe >= 10 THEN 'mid' ELSE 'negative' END AS roe_band,
+       CASE WHEN debt_to_equity IS NULL THEN 'neutral' WHEN debt_to_equity < 0.5 THEN 'positive'
+            WHEN debt_to_equity < 1.5 THEN 'mid' ELSE 'negative' END AS debt_to_equity_band
+FROM stock_snapshots
+"""
+
+HEATMAP_PE_SQL = """
+WITH r AS (SELECT min(pe_ratio) AS lo, max(pe_ratio) AS hi FROM stock_snapshots),
+s AS (
+  SELECT ticker, split_part(company_name, ' ', 1) AS name_label, pe_ratio AS value,
+         pe_ratio IS NOT NULL AS has_value,
+         CASE WHEN pe_ratio IS NULL THEN 0.0
+              ELSE (pe_ratio - lo) / CASE WHEN hi - lo = 0 THEN 1 ELSE hi - lo END END AS t
+  FROM stock_snapshots, r)
+SELECT ticker, name_label, value, has_value, t, 1 - t AS score,
+       CAST(floor(239 - 201 * (1 - t) + 0.5) AS INTEGER) AS red,
+       CAST(floor(83 + 83 * (1 - t) + 0.5) AS INTEGER) AS green,
+       CAST(floor(80 + 74 * (1 - t) + 0.5) AS INTEGER) AS blue
+FROM s
+"""

@@ -98,3 +98,57 @@ def sector_pe_quantiles_approx(stocks: DataFrame, accuracy: int = 10000) -> Data
                     F.when(F.col("n") > 0, F.col("q")[0]).alias("p25"),
                     F.when(F.col("n") > 0, F.col("q")[1]).alias("p50"),
                     F.when(F.col("n") > 0, F.col("q")[2]).alias("p75"))
+
+
+# Reference SQL (DuckDB dialect) over the stored snapshot table, used to test the jobs above.
+MARKET_SUMMARY_SQL = """
+SELECT count(*) AS total_companies,
+       count(DISTINCT sector) AS sectors_covered,
+       round(avg(pe_ratio), 2) AS avg_pe_ratio,
+       round(avg(roe), 2) AS avg_roe,
+       round(avg(roce), 2) AS avg_roce,
+       round(sum(market_cap / 1e7), 2) AS total_market_cap_cr
+FROM stock_snapshots
+WHERE current_price IS NOT NULL
+"""
+
+SECTOR_BREAKDOWN_SQL = """
+SELECT sector, count(*) AS count,
+       round(avg(pe_ratio), 2) AS avg_pe,
+       round(avg(roe), 2) AS avg_roe,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, sector) AS INTEGER) AS position
+FROM stock_snapshots
+WHERE sector IS NOT NULL
+GROUP BY sector
+ORDER BY position
+"""
+
+SECTOR_STATS_SQL = """
+SELECT sector, count(*) AS stock_count,
+       round(avg(pe_ratio), 2) AS avg_pe,
+       round(avg(roe), 2) AS avg_roe,
+       round(avg(roce), 2) AS avg_roce,
+       round(avg(sales_growth_3yr), 2) AS avg_sales_growth_3yr,
+       round(sum(market_cap / 1e7), 2) AS total_market_cap_cr,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, sector) AS INTEGER) AS position
+FROM stock_snapshots
+WHERE sector IS NOT NULL
+GROUP BY sector
+ORDER BY position
+"""
+
+TOP_GROWER_SQL = """
+SELECT ticker, company_name, sales_growth_3yr
+FROM stock_snapshots
+WHERE sales_growth_3yr IS NOT NULL
+ORDER BY sales_growth_3yr DESC, ticker
+LIMIT 1
+"""
+
+MOST_LEVERAGED_SQL = """
+SELECT ticker, company_name, debt_to_equity
+FROM stock_snapshots
+WHERE debt_to_equity IS NOT NULL
+ORDER BY debt_to_equity DESC, ticker
+LIMIT 1
+"""

@@ -113,3 +113,7 @@ class Store:
         path = self.path(f"quarantine/{name}")
         rows.write.mode("append").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+
+# Reference SQL (DuckDB dialect): the stored stocks table read from an exported snapshot table.
+LOAD_STOCKS_SQL = "SELECT * FROM stock_snapshots"

@@ -23,10 +23,18 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables, from the session's checkpoint setting."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get(WORK_DIR_CONF, None)
+    """The shared folder for written tables, from the session's checkpoint setting.
+
+    A single-machine (``local``) session without one gets a fresh folder of
+    its own; on a cluster the setting is required, since a folder local to
+    one machine is not visible to the executors.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get(WORK_DIR_CONF, None)
+    if not d and sc.master.startswith("local"):
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="equiscan-work-"))
+        d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir (or call "
