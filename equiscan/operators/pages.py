@@ -39,6 +39,12 @@ def select_pages(raw_pages: DataFrame) -> DataFrame:
     prio = F.when(F.col("page_view") == "consolidated", 0).when(F.col("page_view") == "standalone", 1)
     usable = raw_pages.filter((F.col("status") == 200) & F.col("html").contains(USABLE_MARKER)
                               & prio.isNotNull()).withColumn("prio", prio)
+    # An explicit hash partitioning on the fetch key serves the grouping below
+    # (no second exchange) and keeps its partition count: adaptive execution
+    # would otherwise merge the small shuffle into one task, and the page
+    # parser that follows is CPU-bound Python.
+    parts = int(raw_pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usable = usable.repartition(parts, "symbol", "fetched_at")
     best = usable.groupBy("symbol", "fetched_at").agg(
         F.min_by(F.struct("page_view", "html"), F.col("prio")).alias("p"))
     return best.select("symbol", "fetched_at", "p.page_view", "p.html")
