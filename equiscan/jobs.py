@@ -316,7 +316,7 @@ def export_report(spark, root) -> DataFrame:
 
 def screen_export(spark, root) -> DataFrame:
     screened = screening.screen_and_sort(_stocks(spark, root))
-    rows = screened.select(*report.report_columns(), "position")
+    rows = report.render(screened, keep=("position",))
     path = session.new_run_dir(spark, "reports")
     report.write_report_csv(rows, path)
     return spark.read.option("header", True).schema(rows.schema).csv(path).orderBy("position")

@@ -203,9 +203,10 @@ def _as_of(history: DataFrame, as_of) -> DataFrame:
     return history.agg(F.max("date").alias("as_of"))
 
 
-def _with_as_of(history: DataFrame, as_of) -> DataFrame:
+def _with_as_of(rows: DataFrame, as_of, history: DataFrame | None = None) -> DataFrame:
+    """``rows`` with the window end date; by default the latest date of ``history``."""
     # The end date is a single row, so broadcasting it is bounded whatever the data size.
-    return history.crossJoin(F.broadcast(_as_of(history, as_of)))
+    return rows.crossJoin(F.broadcast(_as_of(rows if history is None else history, as_of)))
 
 
 def price_window(history: DataFrame, tickers, period: str = "1y", as_of=None) -> DataFrame:
@@ -220,7 +221,7 @@ def price_window(history: DataFrame, tickers, period: str = "1y", as_of=None) ->
     else:
         wanted = history.sparkSession.createDataFrame(
             [(t.upper(),) for t in tickers], "ticker string").distinct()
-    rows = _with_as_of(history.join(wanted, "ticker", "left_semi"), as_of)
+    rows = _with_as_of(history.join(wanted, "ticker", "left_semi"), as_of, history)
     return rows.filter(F.col("date") >= F.date_sub("as_of", days)) \
         .select(*schemas.PRICE_NAMES).orderBy("ticker", "date")
 

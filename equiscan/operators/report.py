@@ -1,4 +1,9 @@
-"""Display report of snapshots: crore scaling, lakh/thousand abbreviations, Indian grouping."""
+"""Display report of snapshots: crore scaling, lakh/thousand abbreviations, Indian grouping.
+
+Formatting runs in two projections: the first rounds every figure to an
+integer count of its last shown digit, the second turns those integers into
+text. Keeping the steps apart keeps each generated expression small.
+"""
 
 from __future__ import annotations
 
@@ -11,65 +16,77 @@ from equiscan.functions.text import indian_grouping
 DASH = "—"
 RUPEE = "₹"
 CRORE = 1e7
+LAKH = 1e5
 REPORT_COLUMNS = ["ticker", "company_name", "sector", "price", "market_cap_cr", "pe", "ev_ebitda",
                   "price_to_book", "roe", "debt_to_equity", "eps"]
 
+# (output, source column, decimals, drop trailing zeros and group digits, prefix, suffix)
+_FIGURES = [
+    ("price", "current_price", 2, True, RUPEE, ""),
+    ("pe", "pe_ratio", 2, True, "", ""),
+    ("ev_ebitda", "ev_ebitda", 1, False, "", "x"),
+    ("price_to_book", "price_to_book", 1, False, "", "x"),
+    ("roe", "roe", 1, False, "", "%"),
+    ("debt_to_equity", "debt_to_equity", 2, False, "", ""),
+    ("eps", "eps", 2, True, "", ""),
+]
+
+
+def digits_text(n: Column, negative: Column, digits: int, display: bool = False) -> Column:
+    """Text of ``n / 10**digits`` for a non-negative integer ``n``.
 
-def fixed(x: Column, digits: int, trim_zeros: bool = False, grouping: bool = False) -> Column:
-    """``x`` with ``digits`` decimals (rounded on the exact binary value, ties away from zero)."""
-    n = scaled_round_half_up(x, digits)
-    padded = F.lpad(n.cast("string"), digits + 1, "0")
+    ``display`` drops trailing fraction zeros and groups the whole part the
+    Indian way (12,34,56,789).
+    """
+    s = n.cast("string")
+    padded = F.when(F.length(s) <= digits, F.lpad(s, digits + 1, "0")).otherwise(s) if digits else s
     size = F.length(padded)
     whole = F.substring(padded, F.lit(1), size - F.lit(digits)) if digits else padded
-    if grouping:
+    if display:
         whole = indian_grouping(whole)
     text = whole
     if digits:
         frac = F.substring(padded, size - F.lit(digits - 1), F.lit(digits))
-        if trim_zeros:
+        if display:
             frac = F.regexp_replace(frac, "0+$", "")
             text = F.when(frac == "", whole).otherwise(F.concat(whole, F.lit("."), frac))
         else:
             text = F.concat(whole, F.lit("."), frac)
-    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
-    return F.when(x.isNotNull() & n.isNotNull(), F.concat(sign, text))
-
-
-def _or_dash(c: Column) -> Column:
-    return F.coalesce(c, F.lit(DASH))
-
-
-def _grouped(x: Column) -> Column:
-    return fixed(x, 2, trim_zeros=True, grouping=True)
-
-
-def crore_label(market_cap: Column) -> Column:
-    """Market cap in crore: 'L' from one lakh crore, 'K' from a thousand, else whole."""
-    v = market_cap / F.lit(CRORE)
-    text = (F.when(v >= 100000, F.concat(fixed(v / F.lit(100000.0), 1), F.lit("L")))
-            .when(v >= 1000, F.concat(fixed(v / F.lit(1000.0), 1), F.lit("K")))
-            .otherwise(fixed(v, 0)))
-    return F.when(market_cap.isNotNull() & (market_cap != 0), F.concat(F.lit(RUPEE), text))
-
-
-def report_columns() -> list[Column]:
-    return [
-        F.col("ticker"), F.col("company_name"),
-        _or_dash(F.col("sector")).alias("sector"),
-        _or_dash(F.concat(F.lit(RUPEE), _grouped(F.col("current_price")))).alias("price"),
-        _or_dash(crore_label(F.col("market_cap"))).alias("market_cap_cr"),
-        _or_dash(_grouped(F.col("pe_ratio"))).alias("pe"),
-        _or_dash(F.concat(fixed(F.col("ev_ebitda"), 1), F.lit("x"))).alias("ev_ebitda"),
-        _or_dash(F.concat(fixed(F.col("price_to_book"), 1), F.lit("x"))).alias("price_to_book"),
-        _or_dash(F.concat(fixed(F.col("roe"), 1), F.lit("%"))).alias("roe"),
-        _or_dash(fixed(F.col("debt_to_equity"), 2)).alias("debt_to_equity"),
-        _or_dash(_grouped(F.col("eps"))).alias("eps"),
-    ]
+    return F.when(n.isNotNull(), F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), text))
+
+
+def render(df: DataFrame, keep: tuple = ()) -> DataFrame:
+    """The report columns (plus ``keep``) of snapshot rows."""
+    v = F.col("market_cap") / F.lit(CRORE)
+    cap_n = (F.when(v >= LAKH, scaled_round_half_up(v / F.lit(LAKH), 1))
+             .when(v >= 1000, scaled_round_half_up(v / F.lit(1000.0), 1))
+             .otherwise(scaled_round_half_up(v, 0)))
+    cap_unit = F.when(v >= LAKH, "L").when(v >= 1000, "K").otherwise("")
+    ints = df.select(
+        "ticker", "company_name", "sector", *keep,
+        *[scaled_round_half_up(F.col(src), d).alias(f"{out}_n") for out, src, d, _, _, _ in _FIGURES],
+        *[(F.col(src) < 0).alias(f"{out}_neg") for out, src, _, _, _, _ in _FIGURES],
+        cap_n.alias("cap_n"), cap_unit.alias("cap_unit"), (v < 0).alias("cap_neg"),
+        (F.col("market_cap").isNull() | (F.col("market_cap") == 0)).alias("cap_none"))
+    texts = []
+    for out, _, d, display, prefix, suffix in _FIGURES:
+        t = digits_text(F.col(f"{out}_n"), F.col(f"{out}_neg"), d, display)
+        texts.append(F.coalesce(F.concat(F.lit(prefix), t, F.lit(suffix)), F.lit(DASH)).alias(out))
+    cap_digits = F.when(F.col("cap_unit") == "", digits_text(F.col("cap_n"), F.col("cap_neg"), 0)) \
+        .otherwise(F.concat(digits_text(F.col("cap_n"), F.col("cap_neg"), 1), F.col("cap_unit")))
+    cap = F.when(F.col("cap_none"), F.lit(DASH)).otherwise(
+        F.coalesce(F.concat(F.lit(RUPEE), cap_digits), F.lit(DASH)))
+    out_cols = {"market_cap_cr": cap.alias("market_cap_cr")}
+    for (out, *_), t in zip(_FIGURES, texts):
+        out_cols[out] = t
+    return ints.select(
+        "ticker", "company_name", F.coalesce(F.col("sector"), F.lit(DASH)).alias("sector"),
+        *[out_cols[c] for c in REPORT_COLUMNS[3:]], *keep)
 
 
 def export_report(stocks: DataFrame) -> DataFrame:
     """One display row per snapshot."""
-    return stocks.select(*report_columns())
+    return render(stocks)
 
 
 def write_report_csv(report: DataFrame, path: str) -> None:

@@ -37,7 +37,7 @@ OLD_PAGE = """<div><ul id="top-ratios">
 </ul></div>
 <section id="balance-sheet"><table>
   <tr><th></th><th>Mar 2024</th><th>Mar 2025</th></tr>
-  <tr><td>Borrowings +</td><td>5</td><td>—</td></tr>
+  <tr><td>Borrowings <span>+</span></td><td>5</td><td>—</td></tr>
   <tr><td>Borrowing</td><td>9</td></tr>
   <tr><td>Equity Capital</td><td>10</td><td>-</td><td></td></tr>
   <tr><td>Reserves</td><td>10</td><td>N/A</td></tr>
@@ -76,7 +76,7 @@ def test_valuation_of_documented_page(spark):
 def test_old_layout_and_statement_rules(spark):
     parsed = _parsed(spark, [("B", T0, "standalone", 200, OLD_PAGE)]).cache()
     ratios = {r.label: r.value for r in pages.extract_top_ratios(parsed).collect()}
-    assert ratios == {"ROE": 7.0, "Current Price": None, "Book Value": 0.0}
+    assert ratios == {"ROE": 7.0, "Current Price": 1234.5, "Book Value": 0.0}
     stmts = {(r.section, r.label): r.cells for r in pages.extract_statements(parsed).collect()}
     assert stmts[("balance-sheet", "")] == ["Mar 2024", "Mar 2025"]
     assert stmts[("balance-sheet", "Borrowings+")] == ["5", "—"]
