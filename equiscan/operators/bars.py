@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equiscan import schemas
+from equiscan.functions.cache import cached
 from equiscan.functions.dates import bar_date, iso_day
 from equiscan.functions.numbers import finite, r2
 from equiscan.functions.text import to_ticker
@@ -52,11 +53,18 @@ def parse_bars(raw_bars: DataFrame, with_keys: bool = False) -> DataFrame:
 
     Payloads that are not JSON arrays give a NULL ``bars`` column. With
     ``with_keys``, a ``first_bad_keys`` column holds the keys of the first
-    malformed object. The work is
-    three chained array passes (pick texts, read them, round), so every
-    expression refers to a struct field of the previous pass instead of
-    repeating the lookups it depends on.
+    malformed object. The work is three chained array passes (pick texts,
+    read them, round), so every expression refers to a struct field of the
+    previous pass instead of repeating the lookups it depends on.
     """
+    df = spread(raw_bars)
+    for cols in _bar_stages(with_keys):
+        df = df.select(*cols)
+    return df
+
+
+@cached
+def _bar_stages(with_keys: bool) -> list[list]:
     items = F.when(json_array_text(F.col("payload")),
                    F.from_json(F.col("payload"), "array<map<string,string>>"))
     fetch_day = F.to_date(F.col("fetched_at"))
@@ -81,17 +89,17 @@ def parse_bars(raw_bars: DataFrame, with_keys: bool = False) -> DataFrame:
                         ok.alias("ok"), in_window.alias("in_window"))
 
     extra = ["items"] if with_keys else []
-    picked = spread(raw_bars).select("symbol", "fetched_at", items.alias("items")).select(
-        "symbol", "fetched_at", *extra,
-        F.transform("items", pick).alias("bars"))
-    typed = picked.select("symbol", "fetched_at", *extra, F.transform("bars", read).alias("bars"))
-    out = typed.select("symbol", "fetched_at", *extra,
-                       F.transform("bars", finish).cast(BAR_ELEMENT).alias("bars"))
+    stages = [
+        ["symbol", "fetched_at", items.alias("items")],
+        ["symbol", "fetched_at", *extra, F.transform("items", pick).alias("bars")],
+        ["symbol", "fetched_at", *extra, F.transform("bars", read).alias("bars")],
+        ["symbol", "fetched_at", *extra, F.transform("bars", finish).cast(BAR_ELEMENT).alias("bars")],
+    ]
     if with_keys:
         first_bad = F.try_element_at(F.filter("bars", lambda b: ~b["ok"]), F.lit(1))["pos"]
-        out = out.select("symbol", "fetched_at", "bars", F.map_keys(
-            F.try_element_at(F.col("items"), first_bad + 1)).alias("first_bad_keys"))
-    return out
+        stages.append(["symbol", "fetched_at", "bars", F.map_keys(
+            F.try_element_at(F.col("items"), first_bad + 1)).alias("first_bad_keys")])
+    return stages
 
 
 def _distinct_parsed(raw_bars: DataFrame, with_keys: bool = False) -> DataFrame:

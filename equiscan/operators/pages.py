@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from equiscan.functions.cache import cached
 from equiscan.functions.numbers import PLAIN_DECIMAL, r2, strip_space
 from equiscan.operators.html_parse import page_figures
 from equiscan.schemas import PAGE_FIELDS
@@ -89,7 +90,13 @@ def _items(parsed: DataFrame, keep: tuple = ()) -> DataFrame:
     Each is de-duplicated on its key keeping the last occurrence. The steps are
     separate projections so that no large array expression is repeated.
     """
-    step = parsed.select(
+    first, second = _item_stages(tuple(keep))
+    return parsed.select(*first).select(*second)
+
+
+@cached
+def _item_stages(keep: tuple) -> tuple[list, list]:
+    first = [
         "symbol", "fetched_at", *keep,
         F.transform("ratios", lambda r: F.struct(
             strip_space(F.substring_index(r["name"], "#", 1)).alias("label"),
@@ -98,12 +105,13 @@ def _items(parsed: DataFrame, keep: tuple = ()) -> DataFrame:
             r["section"].alias("section"),
             F.try_element_at(r["cells"], F.lit(1)).alias("label"),
             F.slice(r["cells"], 2, F.greatest(F.size(r["cells"]), F.lit(1))).alias("cells")))
-        .alias("statement_items"))
-    return step.select(
+        .alias("statement_items")]
+    second = [
         "symbol", "fetched_at", *keep,
         _last_per_key(F.col("ratio_items"), lambda x: x["label"]).alias("ratio_items"),
         _last_per_key(F.col("statement_items"), lambda x: F.struct(x["section"], x["label"]))
-        .alias("statement_items"))
+        .alias("statement_items")]
+    return first, second
 
 
 def extract_top_ratios(parsed: DataFrame) -> DataFrame:
@@ -151,13 +159,20 @@ RATIO_LABELS = [("stock_pe", "Stock P/E"), ("current_price", "Current Price"), (
 
 def _with_statement_values(items: DataFrame, keep: list[str]) -> DataFrame:
     """The six latest line items, computed in steps: deciding cells first, then values."""
-    cells = items.select("symbol", "fetched_at", *keep, *[
+    first, second = _statement_stages(tuple(keep))
+    return items.select(*first).select(*second)
+
+
+@cached
+def _statement_stages(keep: tuple) -> tuple[list, list]:
+    first = ["symbol", "fetched_at", *keep, *[
         _deciding_cell(F.col("statement_items"), sec, label).alias(f"{name}_cell")
-        for name, sec, label in STATEMENT_ITEMS])
+        for name, sec, label in STATEMENT_ITEMS]]
     values = {name: _cell_value(F.col(f"{name}_cell")) for name, _, _ in STATEMENT_ITEMS}
     values["borrowings"] = F.when(F.col("borrowings_plus_cell").isNotNull(), values["borrowings_plus"]) \
         .otherwise(values["borrowings_plain"])
-    return cells.select("symbol", "fetched_at", *keep, *[values[c].alias(c) for c in LATEST_COLUMNS])
+    second = ["symbol", "fetched_at", *keep, *[values[c].alias(c) for c in LATEST_COLUMNS]]
+    return first, second
 
 
 def latest_statement_values(parsed: DataFrame) -> DataFrame:
@@ -171,14 +186,20 @@ def _ratio(items: Column, label: str) -> Column:
 def derive_valuation(parsed: DataFrame, keep: tuple = ()) -> DataFrame:
     """Valuation and return ratios of each selected page (plus ``keep`` columns)."""
     keep = tuple(keep)
-    items = _items(parsed, keep)
-    ratios = items.select("symbol", "fetched_at", *keep, "statement_items", *[
-        _ratio(F.col("ratio_items"), label).alias(name) for name, label in RATIO_LABELS])
+    ratio_cols, raw_cols, final_cols = _valuation_stages(keep)
+    ratios = _items(parsed, keep).select(*ratio_cols)
     v = _with_statement_values(ratios, [*keep, *[n for n, _ in RATIO_LABELS]])
+    return v.select(*raw_cols).select(*final_cols)
+
+
+@cached
+def _valuation_stages(keep: tuple) -> tuple[list, list, list]:
+    ratio_cols = ["symbol", "fetched_at", *keep, "statement_items", *[
+        _ratio(F.col("ratio_items"), label).alias(name) for name, label in RATIO_LABELS]]
     price, book, cap = F.col("current_price"), F.col("book_value"), F.col("market_cap")
     borrow, op = F.col("borrowings"), F.col("operating_profit")
     equity = F.col("equity_capital") + F.col("reserves")
-    raw = v.select(
+    raw_cols = [
         "symbol", "fetched_at", *keep,
         F.col("stock_pe").alias("pe_ratio"),
         F.when(price.isNotNull() & book.isNotNull() & (price != 0) & (book != 0), price / book)
@@ -186,10 +207,11 @@ def derive_valuation(parsed: DataFrame, keep: tuple = ()) -> DataFrame:
         F.when(cap.isNotNull() & borrow.isNotNull() & (op > 0),
                (cap + borrow - F.coalesce(F.col("investments"), F.lit(0.0))) / op).alias("ev_raw"),
         "roe", "roce", "opm", "dividend_yield", book.alias("book_value_per_share"),
-        F.when(borrow.isNotNull() & equity.isNotNull() & (equity > 0), borrow / equity).alias("de_raw"))
+        F.when(borrow.isNotNull() & equity.isNotNull() & (equity > 0), borrow / equity).alias("de_raw")]
     out = {"price_to_book": r2(F.col("pb_raw")), "ev_ebitda": r2(F.col("ev_raw")),
            "debt_to_equity": r2(F.col("de_raw"))}
-    return raw.select("symbol", "fetched_at", *keep, *[out.get(n, F.col(n)).alias(n) for n in PAGE_FIELDS])
+    final_cols = ["symbol", "fetched_at", *keep, *[out.get(n, F.col(n)).alias(n) for n in PAGE_FIELDS]]
+    return ratio_cols, raw_cols, final_cols
 
 
 def field_coverage(valuation: DataFrame) -> DataFrame:

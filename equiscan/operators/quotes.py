@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from equiscan.functions.cache import cached
 from equiscan.functions.numbers import is_numeric_type, r2, strip_space
 from equiscan.functions.text import to_ticker
 from equiscan.operators.fetches import distinct_fetches, json_object_text
@@ -85,16 +86,11 @@ _PLAIN_NUMBERS = ["day_high", "day_low", "fifty_two_week_high", "fifty_two_week_
                   "market_cap", "face_value"]
 
 
-def parse_quotes(raw_quotes: DataFrame) -> DataFrame:
-    """Every landed quote row with its typed fields and a reject reason (NULL when usable).
-
-    The payload is parsed once; the fields are pulled out as variants in one
-    projection and typed in the next.
-    """
-    parsed = raw_quotes.select("symbol", "fetched_at", "payload",
-                               F.try_parse_json("payload").alias("v"))
-    fields = parsed.select("symbol", "fetched_at", "payload", "v",
-                           *[_at(F.col("v"), path).alias(name) for name, path in _PATHS])
+@cached
+def _quote_stages() -> tuple[list, list, list]:
+    parsed = ["symbol", "fetched_at", "payload", F.try_parse_json("payload").alias("v")]
+    fields = ["symbol", "fetched_at", "payload", "v",
+              *[_at(F.col("v"), path).alias(name) for name, path in _PATHS]]
     pe, pe_bad = _ratio(F.col("pe_v"))
     ipe, ipe_bad = _ratio(F.col("ipe_v"))
     meta = F.col("meta_price")
@@ -104,7 +100,7 @@ def parse_quotes(raw_quotes: DataFrame) -> DataFrame:
               .when(F.col("v").isNull(), "bad_json")
               .when(~json_object_text(F.col("payload")), "not_object")
               .when(pe_bad | ipe_bad, "bad_pe"))
-    out = fields.select(
+    out = [
         "symbol", "fetched_at",
         reason.alias("reason"),
         to_ticker(F.col("symbol")).alias("ticker"),
@@ -114,8 +110,24 @@ def parse_quotes(raw_quotes: DataFrame) -> DataFrame:
         price.alias("current_price"),
         *[_number(F.col(n)).alias(n) for n in _PLAIN_NUMBERS],
         pe.alias("pe_ratio"),
-        ipe.alias("industry_pe"))
-    return out.withColumn("eps", eps_expr(F.col("current_price"), F.col("pe_ratio")))
+        ipe.alias("industry_pe")]
+    return parsed, fields, out
+
+
+@cached
+def _eps_column() -> Column:
+    return eps_expr(F.col("current_price"), F.col("pe_ratio"))
+
+
+def parse_quotes(raw_quotes: DataFrame) -> DataFrame:
+    """Every landed quote row with its typed fields and a reject reason (NULL when usable).
+
+    The payload is parsed once; the fields are pulled out as variants in one
+    projection and typed in the next.
+    """
+    parsed, fields, out = _quote_stages()
+    df = raw_quotes.select(*parsed).select(*fields).select(*out)
+    return df.withColumn("eps", _eps_column())
 
 
 def eps_expr(price: Column, pe: Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from equiscan.functions.cache import cached
 from equiscan.functions.numbers import scaled_round_half_up
 from equiscan.functions.text import indian_grouping
 
@@ -57,17 +58,23 @@ def digits_text(n: Column, negative: Column, digits: int, display: bool = False)
 
 def render(df: DataFrame, keep: tuple = ()) -> DataFrame:
     """The report columns (plus ``keep``) of snapshot rows."""
+    first, second = _render_stages(tuple(keep))
+    return df.select(*first).select(*second)
+
+
+@cached
+def _render_stages(keep: tuple) -> tuple[list, list]:
     v = F.col("market_cap") / F.lit(CRORE)
     cap_n = (F.when(v >= LAKH, scaled_round_half_up(v / F.lit(LAKH), 1))
              .when(v >= 1000, scaled_round_half_up(v / F.lit(1000.0), 1))
              .otherwise(scaled_round_half_up(v, 0)))
     cap_unit = F.when(v >= LAKH, "L").when(v >= 1000, "K").otherwise("")
-    ints = df.select(
+    first = [
         "ticker", "company_name", "sector", *keep,
         *[scaled_round_half_up(F.col(src), d).alias(f"{out}_n") for out, src, d, _, _, _ in _FIGURES],
         *[(F.col(src) < 0).alias(f"{out}_neg") for out, src, _, _, _, _ in _FIGURES],
         cap_n.alias("cap_n"), cap_unit.alias("cap_unit"), (v < 0).alias("cap_neg"),
-        (F.col("market_cap").isNull() | (F.col("market_cap") == 0)).alias("cap_none"))
+        (F.col("market_cap").isNull() | (F.col("market_cap") == 0)).alias("cap_none")]
     texts = []
     for out, _, d, display, prefix, suffix in _FIGURES:
         t = digits_text(F.col(f"{out}_n"), F.col(f"{out}_neg"), d, display)
@@ -79,9 +86,9 @@ def render(df: DataFrame, keep: tuple = ()) -> DataFrame:
     out_cols = {"market_cap_cr": cap.alias("market_cap_cr")}
     for (out, *_), t in zip(_FIGURES, texts):
         out_cols[out] = t
-    return ints.select(
-        "ticker", "company_name", F.coalesce(F.col("sector"), F.lit(DASH)).alias("sector"),
-        *[out_cols[c] for c in REPORT_COLUMNS[3:]], *keep)
+    second = ["ticker", "company_name", F.coalesce(F.col("sector"), F.lit(DASH)).alias("sector"),
+              *[out_cols[c] for c in REPORT_COLUMNS[3:]], *keep]
+    return first, second
 
 
 def export_report(stocks: DataFrame) -> DataFrame:
