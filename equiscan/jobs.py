@@ -45,8 +45,12 @@ def _imported(spark, root) -> DataFrame:
 
 
 def _price_store(spark, root) -> DataFrame:
-    """The price store: imported bars plus every landed bar, first write winning."""
-    return bars.append_bars(_imported(spark, root), bars.normalize_bars(_t(spark, root, "raw_bars")))
+    """The price store: imported bars plus every landed bar, first write winning.
+
+    It is written as a table first (as ``append_bars`` does), so the queries
+    over it scan Parquet instead of parsing the bar feed once per use.
+    """
+    return append_bars(spark, root)
 
 
 def _parsed_pages(spark, root) -> DataFrame:
