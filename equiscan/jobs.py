@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import functools
+
 from equiscan import session
 from equiscan.operators import bars, coverage, filings, pages, quotes, report, requests, screening
 from equiscan.operators import snapshots, summaries
@@ -27,6 +29,15 @@ from equiscan.plans.store import Store
 from equiscan.sources.tables import read_landed, table_path
 
 
+def job(fn):
+    """A job applies the session settings it relies on before building its plan."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, root: str, *args, **kwargs) -> DataFrame:
+        session.configure(spark)
+        return fn(spark, root, *args, **kwargs)
+    return run
+
+
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_landed(spark, root, name)
 
@@ -66,81 +77,100 @@ def _requested(spark, root) -> DataFrame:
 
 # ---- landed feed cleaning
 
+@job
 def load_store_table(spark, root, name: str = "stocks") -> DataFrame:
     return Store(spark, session.new_run_dir(spark, "read"),
                  stocks_seed=table_path(root, "stock_snapshots")).read(name)
 
 
+@job
 def normalize_quotes(spark, root) -> DataFrame:
     return quotes.normalize_quotes(_t(spark, root, "raw_quotes"))
 
 
+@job
 def quote_rejects(spark, root) -> DataFrame:
     rejected = quotes.quote_rejects(_t(spark, root, "raw_quotes"))
     return _new_store(spark, root, "quarantine").write_quarantine("quotes", rejected)
 
 
+@job
 def derive_eps(spark, root) -> DataFrame:
     return quotes.derive_eps(quotes.normalize_quotes(_t(spark, root, "raw_quotes")))
 
 
+@job
 def normalize_results(spark, root) -> DataFrame:
     return filings.normalize_results(_t(spark, root, "raw_results"))
 
 
+@job
 def normalize_shareholding(spark, root) -> DataFrame:
     return filings.normalize_shareholding(_t(spark, root, "raw_shareholding"))
 
 
+@job
 def yoy_growth(spark, root) -> DataFrame:
     return filings.yoy_growth(_t(spark, root, "raw_results"))
 
 
+@job
 def promoter_change(spark, root) -> DataFrame:
     return filings.promoter_change(_t(spark, root, "raw_shareholding"))
 
 
+@job
 def normalize_bars(spark, root) -> DataFrame:
     return bars.normalize_bars(_t(spark, root, "raw_bars"))
 
 
+@job
 def bar_quality(spark, root) -> DataFrame:
     return bars.bar_quality(_t(spark, root, "raw_bars"))
 
 
+@job
 def select_pages(spark, root) -> DataFrame:
     return pages.select_pages(_t(spark, root, "raw_pages"))
 
 
+@job
 def extract_top_ratios(spark, root) -> DataFrame:
     return pages.extract_top_ratios(_parsed_pages(spark, root))
 
 
+@job
 def extract_statements(spark, root) -> DataFrame:
     return pages.extract_statements(_parsed_pages(spark, root))
 
 
+@job
 def latest_statement_values(spark, root) -> DataFrame:
     return pages.latest_statement_values(_parsed_pages(spark, root))
 
 
+@job
 def derive_valuation(spark, root) -> DataFrame:
     return pages.derive_valuation(_parsed_pages(spark, root))
 
 
+@job
 def field_coverage(spark, root) -> DataFrame:
     return pages.field_coverage(pages.derive_valuation(_parsed_pages(spark, root)))
 
 
+@job
 def merge_sources(spark, root) -> DataFrame:
     return fetch_snapshots(Feeds.read(spark, root))
 
 
+@job
 def feed_bundles(spark, root) -> DataFrame:
     f = Feeds.read(spark, root)
     return coverage.feed_bundles(f.raw_quotes, f.raw_results, f.raw_shareholding, f.raw_bars, f.raw_pages)
 
 
+@job
 def feed_coverage(spark, root) -> DataFrame:
     f = Feeds.read(spark, root)
     return coverage.feed_coverage(
@@ -149,6 +179,7 @@ def feed_coverage(spark, root) -> DataFrame:
         bars.bar_quality(f.raw_bars))
 
 
+@job
 def load_report(spark, root) -> DataFrame:
     return coverage.load_report(_t(spark, root, "universe"),
                                 quotes.normalize_quotes(_t(spark, root, "raw_quotes")))
@@ -156,10 +187,12 @@ def load_report(spark, root) -> DataFrame:
 
 # ---- price history
 
+@job
 def missing_history(spark, root) -> DataFrame:
     return bars.missing_history(_t(spark, root, "universe"), _t(spark, root, "bar_history"))
 
 
+@job
 def purge_undated_bars(spark, root) -> DataFrame:
     kept = bars.purge_undated_bars(_t(spark, root, "bar_history"))
     path = session.new_run_dir(spark, "bar_history")
@@ -167,12 +200,14 @@ def purge_undated_bars(spark, root) -> DataFrame:
     return spark.read.schema(kept.schema).parquet(path)
 
 
+@job
 def import_bar_history(spark, root) -> DataFrame:
     store = _new_store(spark, root, "store", with_snapshots=False)
     store.append_price_history(_imported(spark, root))
     return store.price_history()
 
 
+@job
 def append_bars(spark, root) -> DataFrame:
     store = _new_store(spark, root, "store", with_snapshots=False)
     store.append_price_history(_imported(spark, root))
@@ -181,51 +216,61 @@ def append_bars(spark, root) -> DataFrame:
     return store.price_history()
 
 
+@job
 def bar_conflicts(spark, root) -> DataFrame:
     return bars.bar_conflicts(_imported(spark, root), bars.normalize_bars(_t(spark, root, "raw_bars")))
 
 
+@job
 def price_window(spark, root, period: str = "1y") -> DataFrame:
     u = _t(spark, root, "universe").select(F.concat("symbol", F.lit(".NS")).alias("ticker"))
     return bars.price_window(_price_store(spark, root), u, period)
 
 
+@job
 def period_trend(spark, root, period: str = "3mo") -> DataFrame:
     return bars.period_trend(_price_store(spark, root), period)
 
 
+@job
 def trend_all_periods(spark, root) -> DataFrame:
     return bars.trend_all_periods(_price_store(spark, root))
 
 
 # ---- requests
 
+@job
 def tracked_requests(spark, root) -> DataFrame:
     return requests.tracked_requests(_t(spark, root, "refresh_requests"), _t(spark, root, "universe"))
 
 
+@job
 def rejected_requests(spark, root) -> DataFrame:
     rejected = requests.rejected_requests(_t(spark, root, "refresh_requests"), _t(spark, root, "universe"))
     return _new_store(spark, root, "quarantine").write_quarantine("requests", rejected)
 
 
+@job
 def requested_tickers_approx(spark, root) -> DataFrame:
     return requests.requested_tickers_approx(tracked_requests(spark, root))
 
 
 # ---- snapshots and loading
 
+@job
 def upsert_stocks(spark, root) -> DataFrame:
     store = _new_store(spark, root, "store")
     updates = snapshots.quote_rows(quotes.normalize_quotes(_t(spark, root, "raw_quotes")))
     return store.write_stocks(snapshots.upsert_stocks(store.stocks(), updates))
 
 
+@job
 def snapshot_changes(spark, root) -> DataFrame:
     updates = snapshots.quote_rows(quotes.normalize_quotes(_t(spark, root, "raw_quotes")))
     return snapshots.snapshot_changes(_stocks(spark, root), updates)
 
 
+@job
 def seed_store(spark, root) -> DataFrame:
     store = _new_store(spark, root, "store", with_snapshots=False)
     return refresh.seed_store(store, Feeds.read(spark, root), _t(spark, root, "universe"))
@@ -238,11 +283,13 @@ def _loaded_store(spark, root) -> Store:
     return store
 
 
+@job
 def refresh_symbols(spark, root) -> DataFrame:
     return refresh.refresh_symbols(_loaded_store(spark, root), Feeds.read(spark, root),
                                    _t(spark, root, "universe"))
 
 
+@job
 def refresh_snapshots_only(spark, root) -> DataFrame:
     return refresh.refresh_symbols(_new_store(spark, root, "store"), Feeds.read(spark, root),
                                    _t(spark, root, "universe"), with_history=False)
@@ -258,12 +305,14 @@ def busiest_symbol(spark, root) -> str:
     return row["symbol"]
 
 
+@job
 def refresh_single_symbol(spark, root, symbol: str | None = None) -> DataFrame:
     symbol = symbol or busiest_symbol(spark, root)
     return refresh.refresh_single_symbol(_loaded_store(spark, root), Feeds.read(spark, root),
                                          _t(spark, root, "universe"), symbol)
 
 
+@job
 def startup_backfill(spark, root) -> DataFrame:
     store = _loaded_store(spark, root) if not _stocks(spark, root).isEmpty() else \
         _new_store(spark, root, "store", with_snapshots=False)
@@ -271,6 +320,7 @@ def startup_backfill(spark, root) -> DataFrame:
     return refresh.startup(store, Feeds.read(spark, root), _t(spark, root, "universe"), missing)
 
 
+@job
 def refresh_from_requests(spark, root) -> DataFrame:
     return refresh.refresh_from_requests(_loaded_store(spark, root), Feeds.read(spark, root),
                                          _t(spark, root, "universe"), _t(spark, root, "refresh_requests"))
@@ -278,18 +328,22 @@ def refresh_from_requests(spark, root) -> DataFrame:
 
 # ---- screens over stored snapshots
 
+@job
 def screen_stocks(spark, root) -> DataFrame:
     return screening.screen_stocks(_stocks(spark, root))
 
 
+@job
 def sort_stocks(spark, root) -> DataFrame:
     return screening.sort_stocks(_stocks(spark, root))
 
 
+@job
 def screen_and_sort(spark, root) -> DataFrame:
     return screening.screen_and_sort(_stocks(spark, root))
 
 
+@job
 def get_stock(spark, root, ticker: str | None = None) -> DataFrame:
     stocks = _stocks(spark, root)
     if ticker is None:
@@ -298,26 +352,32 @@ def get_stock(spark, root, ticker: str | None = None) -> DataFrame:
     return screening.get_stock(stocks, ticker)
 
 
+@job
 def rate_metrics(spark, root) -> DataFrame:
     return screening.rate_metrics(_stocks(spark, root))
 
 
+@job
 def heatmap_scores(spark, root, metric: str = "pe_ratio") -> DataFrame:
     return screening.heatmap_scores(_stocks(spark, root), metric)
 
 
+@job
 def screen_heatmap(spark, root, metric: str = "pe_ratio") -> DataFrame:
     return screening.heatmap_scores(screening.screen_filter(_stocks(spark, root)), metric)
 
 
+@job
 def heatmap_all_metrics(spark, root) -> DataFrame:
     return screening.heatmap_all_metrics(_stocks(spark, root))
 
 
+@job
 def export_report(spark, root) -> DataFrame:
     return report.export_report(_stocks(spark, root))
 
 
+@job
 def screen_export(spark, root) -> DataFrame:
     screened = screening.screen_and_sort(_stocks(spark, root))
     rows = report.render(screened, keep=("position",))
@@ -326,40 +386,49 @@ def screen_export(spark, root) -> DataFrame:
     return spark.read.option("header", True).schema(rows.schema).csv(path).orderBy("position")
 
 
+@job
 def compare_stocks(spark, root) -> DataFrame:
     return screening.compare_stocks(_stocks(spark, root), _requested(spark, root))
 
 
+@job
 def compare_matrix(spark, root) -> DataFrame:
     return screening.compare_matrix(_stocks(spark, root), _requested(spark, root))
 
 
 # ---- summaries
 
+@job
 def market_summary(spark, root) -> DataFrame:
     return summaries.market_summary(_stocks(spark, root))
 
 
+@job
 def sector_breakdown(spark, root) -> DataFrame:
     return summaries.sector_breakdown(_stocks(spark, root))
 
 
+@job
 def sector_stats(spark, root) -> DataFrame:
     return summaries.sector_stats(_stocks(spark, root))
 
 
+@job
 def top_grower(spark, root) -> DataFrame:
     return summaries.top_grower(_stocks(spark, root))
 
 
+@job
 def most_leveraged(spark, root) -> DataFrame:
     return summaries.most_leveraged(_stocks(spark, root))
 
 
+@job
 def market_overview(spark, root) -> DataFrame:
     return summaries.market_overview(_stocks(spark, root))
 
 
+@job
 def sector_pe_quantiles_approx(spark, root) -> DataFrame:
     return summaries.sector_pe_quantiles_approx(_stocks(spark, root))
 
@@ -371,6 +440,7 @@ def _stream_state(spark) -> "StreamState":
     return StreamState(spark, session.new_run_dir(spark, "stream"))
 
 
+@job
 def stream_append_bars(spark, root) -> DataFrame:
     from equiscan.streaming import feeds as st
     state = _stream_state(spark)
@@ -379,6 +449,7 @@ def stream_append_bars(spark, root) -> DataFrame:
     return st.prices_view(state, imported)
 
 
+@job
 def stream_latest_quotes(spark, root) -> DataFrame:
     from equiscan.streaming import feeds as st
     state = _stream_state(spark)
@@ -386,6 +457,7 @@ def stream_latest_quotes(spark, root) -> DataFrame:
     return st.stocks_view(state, _stocks(spark, root))
 
 
+@job
 def stream_tracked_requests(spark, root) -> DataFrame:
     from equiscan.streaming import feeds as st
     state = _stream_state(spark)
@@ -393,6 +465,7 @@ def stream_tracked_requests(spark, root) -> DataFrame:
     return st.tracked_view(state)
 
 
+@job
 def stream_refresh(spark, root) -> DataFrame:
     from equiscan.streaming import feeds as st
     state = _stream_state(spark)
