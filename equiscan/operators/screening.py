@@ -65,12 +65,17 @@ def sort_order(sort_by: str = "market_cap", order: str = "desc") -> list[Column]
 def number_rows(df: DataFrame, order: list[Column]) -> DataFrame:
     """Sort globally and add the 1-based position.
 
-    The sort is a range-partitioned exchange. A row's position is the number
-    of rows in earlier partitions (a tiny per-partition count, broadcast back)
-    plus its index inside its own partition, so no single task ever holds
-    every row, as an unpartitioned window would.
+    Rows are range-partitioned on the sort keys into a fixed number of
+    partitions (so adaptive execution does not re-layout them) and sorted
+    inside each. A row's position is the number of rows in earlier partitions
+    (a tiny per-partition count, broadcast back) plus its index inside its own
+    partition, so no single task ever holds every row, as an unpartitioned
+    window would. Both branches see the same range layout: the bounds come
+    from sampling the same sort keys of the same input splits.
     """
-    local = df.orderBy(*order).withColumn("_part", F.spark_partition_id()) \
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    local = df.repartitionByRange(parts, *order).sortWithinPartitions(*order) \
+        .withColumn("_part", F.spark_partition_id()) \
         .withColumn("_index", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
@@ -78,7 +83,7 @@ def number_rows(df: DataFrame, order: list[Column]) -> DataFrame:
     # One row per partition of the sort: bounded by the partition count, not the data.
     numbered = local.join(F.broadcast(offsets), "_part") \
         .withColumn("position", (F.col("_offset") + F.col("_index") + 1).cast("int"))
-    return numbered.drop("_part", "_index", "_offset").orderBy("position")
+    return numbered.drop("_part", "_index", "_offset")
 
 
 def sort_stocks(stocks: DataFrame, sort_by: str = "market_cap", order: str = "desc") -> DataFrame:
