@@ -237,6 +237,11 @@ def trend_all_periods(spark, root) -> DataFrame:
     return bars.trend_all_periods(_price_store(spark, root))
 
 
+@job
+def price_returns(spark, root) -> DataFrame:
+    return bars.price_returns(_price_store(spark, root))
+
+
 # ---- requests
 
 @job

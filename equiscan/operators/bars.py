@@ -295,3 +295,19 @@ ranked AS (
 SELECT ticker, d AS date, open_price, high_price, low_price, close_price, volume
 FROM ranked WHERE rn = 1
 """
+
+
+def price_returns(history: DataFrame, as_of=None) -> DataFrame:
+    """Simple return of every ticker over each look-back period, in percent.
+
+    The numeric form of the trend flag: ``r2((last_close / first_close - 1) * 100)``
+    when the first close is known and non-zero, from the same single
+    aggregation pass as ``trend_all_periods``.
+    """
+    t = trend_all_periods(history, as_of)
+    ok = F.col("first_close").isNotNull() & (F.col("first_close") != 0) & F.col("last_close").isNotNull()
+    raw = t.select("period", "ticker", "first_close", "last_close", "bars",
+                   F.when(ok, (F.col("last_close") / F.col("first_close") - F.lit(1.0)) * F.lit(100.0))
+                   .alias("raw_return"))
+    return raw.select("period", "ticker", "first_close", "last_close", "bars",
+                      r2(F.col("raw_return")).alias("return_pct"))

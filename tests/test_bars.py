@@ -110,6 +110,9 @@ def test_windows_and_trends(spark, sf001):
              for r in bars.trend_all_periods(store).collect()}
     want = {(p, t): v for p, days in bars.PERIODS.items() for t, v in _brute_trend(rows, days, as_of).items()}
     assert all_p == want
+    rets = {(r.period, r.ticker): r.return_pct for r in bars.price_returns(store).collect()}
+    assert rets == {k: (round((v[1] / v[0] - 1) * 100, 2) if v[0] not in (None, 0) and v[1] is not None else None)
+                    for k, v in want.items()}
     tickers = sorted({t for t, _, _ in rows})[:3] + ["NOPE.NS"]
     win = bars.price_window(store, [t.lower() for t in tickers], "1mo").collect()
     want_rows = sorted((t, d) for t, d, _ in rows if t in tickers and d >= as_of - dt.timedelta(days=31))
