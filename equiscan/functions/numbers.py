@@ -54,32 +54,12 @@ def r2(x: Column) -> Column:
         .otherwise(rounded / F.lit(100.0))
 
 
-def round_half_up(x: Column, digits: int) -> Column:
-    """Round half away from zero, as SQL ROUND does on a decimal value."""
-    return F.round(x, digits)
-
-
-def variant_scalar_type(v: Column) -> Column:
-    """Type name of a variant value: STRING, BIGINT, DOUBLE, DECIMAL(p,s), VOID, OBJECT<..>."""
-    return F.schema_of_variant(v)
 
 
 def is_numeric_type(type_name: Column) -> Column:
     return type_name.isin(*NUMERIC_VARIANT_TYPES) | type_name.startswith("DECIMAL")
 
 
-def variant_number(v: Column, text_rule=decimal_text, drop_commas: bool = False) -> Column:
-    """A JSON number as a double, or numeric text read by ``text_rule``.
-
-    Booleans, objects, arrays and NULL give NULL.
-    """
-    kind = F.schema_of_variant(v)
-    text = F.try_variant_get(v, "$", "string")
-    if drop_commas:
-        text = F.replace(text, F.lit(","), F.lit(""))
-    return (F.when(is_numeric_type(kind), F.try_variant_get(v, "$", "double"))
-            .when(kind == "STRING", text_rule(text)))
-
 
 def scaled_round_half_up(x: Column, digits: int) -> Column:
     """``|x| * 10**digits`` rounded to an integer on the exact binary value, ties away from zero.

@@ -59,10 +59,6 @@ def fetch_snapshots(feeds: Feeds) -> DataFrame:
     return snapshots.merge_sources(q, growth, holdings, valuation)
 
 
-def all_fetch_valuation(feeds: Feeds) -> DataFrame:
-    """Valuation of every fetch with a usable page, whether or not its quote is valid."""
-    return pages.derive_valuation(pages.parse_pages(pages.select_pages(feeds.raw_pages)))
-
 
 def valid_fetch_bars(feeds: Feeds) -> DataFrame:
     """Cleaned bars of fetches that also carry a valid quote."""

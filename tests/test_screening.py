@@ -1,6 +1,5 @@
 """Screens, summaries, comparison, heatmap, bands and the display report."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
