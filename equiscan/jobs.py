@@ -15,11 +15,11 @@ data, e.g. the tickers asked for in the refresh request log.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import functools
-
 from equiscan import session
 from equiscan.operators import bars, coverage, filings, pages, quotes, report, requests, screening
 from equiscan.operators import snapshots, summaries
@@ -27,6 +27,7 @@ from equiscan.plans import refresh
 from equiscan.plans.feeds import Feeds, fetch_snapshots
 from equiscan.plans.store import Store
 from equiscan.sources.tables import read_landed, table_path
+from equiscan.streaming import feeds as st
 
 
 def job(fn):
@@ -440,14 +441,12 @@ def sector_pe_quantiles_approx(spark, root) -> DataFrame:
 
 # ---- streaming (run to completion over the landed files with an available-now trigger)
 
-def _stream_state(spark) -> "StreamState":
-    from equiscan.streaming.feeds import StreamState
-    return StreamState(spark, session.new_run_dir(spark, "stream"))
+def _stream_state(spark) -> st.StreamState:
+    return st.StreamState(spark, session.new_run_dir(spark, "stream"))
 
 
 @job
 def stream_append_bars(spark, root) -> DataFrame:
-    from equiscan.streaming import feeds as st
     state = _stream_state(spark)
     imported = _imported(spark, root)
     st.stream_append_bars(spark, root, state, imported)
@@ -456,7 +455,6 @@ def stream_append_bars(spark, root) -> DataFrame:
 
 @job
 def stream_latest_quotes(spark, root) -> DataFrame:
-    from equiscan.streaming import feeds as st
     state = _stream_state(spark)
     st.stream_latest_quotes(spark, root, state)
     return st.stocks_view(state, _stocks(spark, root))
@@ -464,7 +462,6 @@ def stream_latest_quotes(spark, root) -> DataFrame:
 
 @job
 def stream_tracked_requests(spark, root) -> DataFrame:
-    from equiscan.streaming import feeds as st
     state = _stream_state(spark)
     st.stream_tracked_requests(spark, root, state, _t(spark, root, "universe"))
     return st.tracked_view(state)
@@ -472,7 +469,6 @@ def stream_tracked_requests(spark, root) -> DataFrame:
 
 @job
 def stream_refresh(spark, root) -> DataFrame:
-    from equiscan.streaming import feeds as st
     state = _stream_state(spark)
     st.stream_refresh(spark, root, state, _t(spark, root, "universe"), _imported(spark, root))
     return st.stocks_view(state, _stocks(spark, root))
