@@ -35,10 +35,11 @@ def append_valid_bars(store: Store, feeds: Feeds, symbols=None) -> None:
 
 def refresh_symbols(store: Store, feeds: Feeds, symbols=None, with_history: bool = True) -> DataFrame:
     """Refresh snapshots (and bars) of ``symbols``: a DataFrame with ``symbol``, one symbol, or all."""
+    scoped = _scope(feeds, symbols)
     if with_history:
         # Bars first: the stocks write must not be read back by the bar step.
-        append_valid_bars(store, feeds, symbols)
-    return refresh_stocks(store, feeds, symbols)
+        append_valid_bars(store, scoped)
+    return refresh_stocks(store, scoped)
 
 
 def seed_store(store: Store, feeds: Feeds, universe: DataFrame) -> DataFrame:
