@@ -222,3 +222,15 @@ def field_coverage(valuation: DataFrame) -> DataFrame:
         "symbol", "fetched_at",
         F.transform(F.filter(flags, lambda x: x["found"]), lambda x: x["name"]).alias("found"),
         F.transform(F.filter(flags, lambda x: ~x["found"]), lambda x: x["name"]).alias("missing"))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used to test ``select_pages``.
+SELECT_PAGES_SQL = """
+SELECT symbol, fetched_at, arg_min(page_view, prio) AS page_view, arg_min(html, prio) AS html
+FROM (
+  SELECT DISTINCT symbol, fetched_at, page_view, html,
+         CASE page_view WHEN 'consolidated' THEN 0 ELSE 1 END AS prio
+  FROM raw_pages
+  WHERE status = 200 AND contains(html, 'top-ratios') AND page_view IN ('consolidated', 'standalone'))
+GROUP BY symbol, fetched_at
+"""

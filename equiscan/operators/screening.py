@@ -243,3 +243,27 @@ SELECT ticker, name_label, value, has_value, t, 1 - t AS score,
        CAST(floor(80 + 74 * (1 - t) + 0.5) AS INTEGER) AS blue
 FROM s
 """
+
+GET_SMALLEST_TICKER_SQL = """
+SELECT * FROM stock_snapshots WHERE ticker = (SELECT min(ticker) FROM stock_snapshots)
+"""
+
+HEATMAP_ALL_METRICS_SQL = """
+WITH long AS (
+  SELECT 'pe_ratio' AS metric, ticker, pe_ratio AS x FROM stock_snapshots
+  UNION ALL SELECT 'ev_ebitda', ticker, ev_ebitda FROM stock_snapshots
+  UNION ALL SELECT 'price_to_book', ticker, price_to_book FROM stock_snapshots
+  UNION ALL SELECT 'roe', ticker, roe FROM stock_snapshots
+  UNION ALL SELECT 'debt_to_equity', ticker, debt_to_equity FROM stock_snapshots),
+r AS (SELECT metric, min(x) AS lo, max(x) AS hi FROM long GROUP BY metric),
+s AS (
+  SELECT l.metric, ticker, x AS value, x IS NOT NULL AS has_value,
+         CASE WHEN x IS NULL THEN 0.0 ELSE (x - lo) / CASE WHEN hi - lo = 0 THEN 1 ELSE hi - lo END END AS t
+  FROM long l JOIN r USING (metric)),
+sc AS (SELECT *, CASE WHEN metric = 'roe' THEN t ELSE 1 - t END AS score FROM s)
+SELECT metric, ticker, value, has_value, t, score,
+       CAST(floor(239 - 201 * score + 0.5) AS INTEGER) AS red,
+       CAST(floor(83 + 83 * score + 0.5) AS INTEGER) AS green,
+       CAST(floor(80 + 74 * score + 0.5) AS INTEGER) AS blue
+FROM sc
+"""
