@@ -47,8 +47,9 @@ def seed_store(store: Store, feeds: Feeds, universe: DataFrame) -> DataFrame:
 
     Also writes the load report (loaded count, total, failed symbols).
     """
-    out = refresh_symbols(store, feeds, universe)
-    report = coverage.load_report(universe, valid_quotes(feeds.for_symbols(universe)))
+    scoped = feeds.for_symbols(universe)
+    out = refresh_symbols(store, scoped)
+    report = coverage.load_report(universe, valid_quotes(scoped))
     report.write.mode("overwrite").parquet(store.path("reports/load"))
     return out
 
