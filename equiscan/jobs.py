@@ -180,6 +180,16 @@ def feed_coverage(spark, root) -> DataFrame:
         bars.bar_quality(f.raw_bars))
 
 
+@job
+def feed_freshness(spark, root) -> DataFrame:
+    f = Feeds.read(spark, root)
+    results = filings.parse_results(f.raw_results).filter(F.size("quarters") > 0)
+    holdings = filings.parse_shareholding(f.raw_shareholding).filter(F.size("filings") > 0)
+    return coverage.feed_freshness(_t(spark, root, "universe"), quotes.normalize_quotes(f.raw_quotes),
+                                   results.select("symbol", "fetched_at"), holdings.select("symbol", "fetched_at"),
+                                   pages.select_pages(f.raw_pages))
+
+
 @job
 def load_report(spark, root) -> DataFrame:
     return coverage.load_report(_t(spark, root, "universe"),

@@ -71,3 +71,44 @@ def feed_bundles(raw_quotes: DataFrame, raw_results: DataFrame, raw_shareholding
         payload("shareholding").alias("shareholding"), payload("bars").alias("bars"),
         F.sort_array(F.array_distinct(F.collect_list(F.col("page")))).alias("pages"))
     return g
+
+
+STALE_AFTER_HOURS = 7 * 24
+
+
+def feed_freshness(universe: DataFrame, quotes: DataFrame, result_quarters: DataFrame,
+                   holding_filings: DataFrame, pages: DataFrame, as_of=None) -> DataFrame:
+    """Per tracked symbol, hours since its latest usable quote, results, holdings and page.
+
+    ``as_of`` defaults to the latest fetch time seen in any of the inputs. A
+    symbol is ``stale`` when any feed is missing or older than a week, so a
+    screen can flag snapshots built from old data.
+    """
+    latest = [
+        quotes.groupBy("symbol").agg(F.max("fetched_at").alias("quote_at")),
+        result_quarters.groupBy("symbol").agg(F.max("fetched_at").alias("results_at")),
+        holding_filings.groupBy("symbol").agg(F.max("fetched_at").alias("holdings_at")),
+        pages.groupBy("symbol").agg(F.max("fetched_at").alias("page_at")),
+    ]
+    out = universe.select("symbol").distinct()
+    for part in latest:
+        out = out.join(part, "symbol", "left")
+    stamps = ["quote_at", "results_at", "holdings_at", "page_at"]
+    if as_of is None:
+        end = out.agg(F.greatest(*[F.max(c) for c in stamps]).alias("as_of"))
+    else:
+        end = out.sparkSession.range(1).select(F.lit(as_of).cast("timestamp_ntz").alias("as_of"))
+    # The end time is one row: broadcasting it is bounded whatever the data size.
+    df = out.crossJoin(F.broadcast(end))
+
+    def hours(c: str):
+        return ((F.unix_micros(F.col("as_of").cast("timestamp")) - F.unix_micros(F.col(c).cast("timestamp")))
+                / F.lit(3.6e9)).alias(c.replace("_at", "_age_hours"))
+
+    ages = [hours(c) for c in stamps]
+    stale = F.lit(False)
+    for c in stamps:
+        stale = stale | F.col(c).isNull() | (
+            (F.unix_micros(F.col("as_of").cast("timestamp")) - F.unix_micros(F.col(c).cast("timestamp")))
+            > F.lit(STALE_AFTER_HOURS * 3.6e9))
+    return df.select("symbol", *stamps, *ages, stale.alias("stale"))

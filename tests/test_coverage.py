@@ -90,3 +90,34 @@ def test_feed_coverage_and_load_report(spark, landed):
     loaded = {s for s in universe if any(k[0] == s for k in valid)}
     assert (report.loaded, report.total) == (len(loaded), len(universe))
     assert report.failed == sorted(set(universe) - loaded)
+
+
+def test_feed_freshness(spark, landed):
+    from equiscan.operators import filings
+
+    tables, rows = landed
+    q = quotes.normalize_quotes(tables["raw_quotes"])
+    res = filings.parse_results(tables["raw_results"]).filter("size(quarters) > 0").select("symbol", "fetched_at")
+    hol = filings.parse_shareholding(tables["raw_shareholding"]).filter("size(filings) > 0") \
+        .select("symbol", "fetched_at")
+    sel = pages.select_pages(tables["raw_pages"])
+    got = {r.symbol: r for r in coverage.feed_freshness(tables["universe"], q, res, hol, sel).collect()}
+
+    def latest(df):
+        out = {}
+        for r in df.collect():
+            out[r.symbol] = max(out.get(r.symbol, r.fetched_at), r.fetched_at)
+        return out
+
+    parts = [latest(q), latest(res), latest(hol), latest(sel)]
+    universe = {r["symbol"] for r in rows["universe"]}
+    stamps = [v for p in parts for s, v in p.items() if s in universe]
+    as_of = max(stamps) if stamps else None
+    assert set(got) == universe
+    for s, r in got.items():
+        want = [p.get(s) for p in parts]
+        assert [r.quote_at, r.results_at, r.holdings_at, r.page_at] == want
+        ages = [None if w is None else (as_of - w).total_seconds() / 3600 for w in want]
+        for g, a in zip([r.quote_age_hours, r.results_age_hours, r.holdings_age_hours, r.page_age_hours], ages):
+            assert (g is None and a is None) or abs(g - a) < 1e-6
+        assert r.stale == any(a is None or a > 7 * 24 for a in ages)
