@@ -88,8 +88,14 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A hash of each word's bytes."""
+#: The same codes for either case, and none for marks, so that "Word," at the end of a clause is "word".
+PLAIN_CODES = _BYTE_CODES.copy()
+PLAIN_CODES[65:91] = PLAIN_CODES[97:123]
+PLAIN_CODES[[b for b in range(33, 127) if not chr(b).isalnum()]] = 0
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, byte_codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
+    """A hash of each word's bytes, as ``byte_codes`` tells them apart."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     out = np.empty(len(starts), np.uint64)
@@ -100,7 +106,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         lo, hi = starts[a], starts[b] if b < len(starts) else len(data)
         first = starts[a:b] - lo
         place = np.arange(hi - lo) - np.repeat(first, np.diff(np.append(first, hi - lo)))
-        codes = _BYTE_CODES[data[lo:hi]]
+        codes = byte_codes[data[lo:hi]]
         codes *= _power_table(int(place.max()) + 1)[place]
         out[a:b] = np.add.reduceat(codes, first)
     return mix(out)
