@@ -272,6 +272,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
                        f"doc_id {id_type}, held_out boolean, score double, predicted int")
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score under the threshold."""
+    scorer = docs.sparkSession.sparkContext.broadcast(fit_scorer(docs, labels, max_labelled))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield batch.filter(pa.array([scorer.value.score(x or "") < THRESHOLD for x in batch.column("text").to_pylist()]))
+
+    return map_batches(docs, run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity scores of all documents."""
     return score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
