@@ -13,6 +13,7 @@ everywhere costs less to move than the texts themselves.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,32 +22,35 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiscan.llm.tables import map_batches, read_table, save_step, shuffle_partitions
+from equiscan.llm.tables import even_parts, map_batches, read_table, save_step
 from equiscan.llm.words import rows_of, string_bytes, text_slices, window_hashes, word_hashes, word_spans
 
 REPEAT_WORDS = 50
+CELL_WORDS = 32
+"""Hits are noted by cells of so many words."""
 
-_PACKED = "part int, high binary, low binary, place_high binary, place_low binary, docs binary, rows binary, sizes binary"
+_PACKED = "part int, high binary, low binary, steps binary, docs binary, rows binary, sizes binary"
 _NAMES = [x.split()[0] for x in _PACKED.split(", ")]
 
 
 def _pack(hashes: np.ndarray, places: np.ndarray, of: np.ndarray, docs: np.ndarray, rows: np.ndarray,
-          parts: int, keep_high: bool) -> pa.RecordBatch:
+          parts: list[int], keep_high: bool) -> pa.RecordBatch:
     """Windows dealt out by hash, one row for each part. ``of`` (ascending) is each window's index in docs and rows."""
-    part = ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.uint16 if parts < 65536 else np.uint32)
+    part = ((hashes >> np.uint64(32)) % np.uint64(len(parts))).astype(np.uint16 if len(parts) < 65536 else np.uint32)
     order = np.argsort(part, kind="stable")
-    bounds = np.searchsorted(part[order], np.arange(parts + 1))
+    bounds = np.searchsorted(part[order], np.arange(len(parts) + 1))
     columns: list[list] = [[] for _ in _NAMES]
     for k in np.flatnonzero(np.diff(bounds)).tolist():
         own = order[bounds[k]:bounds[k + 1]]
         text, sizes = np.unique(of[own], return_counts=True)
-        # Equal high halves of places compress to nothing.
+        # Steps from place to place are small numbers, whose high bytes compress to nothing.
+        steps = np.diff(places[own].astype(np.int32), prepend=np.int32(0))
         fields = ((hashes[own] >> np.uint64(32)).astype(np.uint32) if keep_high else np.zeros(0, np.uint32),
-                  hashes[own].astype(np.uint32), (places[own] >> 16).astype(np.uint16), places[own].astype(np.uint16),
+                  hashes[own].astype(np.uint32), steps.view(np.uint8).reshape(-1, 4).T,
                   docs[text], rows[text], sizes.astype(np.uint32))
-        for column, value in zip(columns, (k, *(x.tobytes() for x in fields)), strict=True):
+        for column, value in zip(columns, (parts[k], *(x.tobytes() for x in fields)), strict=True):
             column.append(value)
-    types = [pa.int32(), *[pa.binary()] * 7]
+    types = [pa.int32(), *[pa.binary()] * 6]
     return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)], _NAMES)
 
 
@@ -58,7 +62,9 @@ def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     hashes, high = joined("low", np.uint32), joined("high", np.uint32)
     if len(high):
         hashes = hashes | (high.astype(np.uint64) << np.uint64(32))
-    places = joined("place_low", np.uint16) | (joined("place_high", np.uint16).astype(np.uint32) << np.uint32(16))
+    places = [np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+              .cumsum(dtype=np.int32) for x in table["steps"]]
+    places = np.concatenate([np.zeros(0, np.int32), *places])
     sizes = joined("sizes", np.uint32)
     return hashes, places, np.repeat(joined("docs", np.int64), sizes), np.repeat(joined("rows", np.int64), sizes)
 
@@ -85,32 +91,49 @@ def _windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def find_anchor_hits(docs: DataFrame, block: int) -> DataFrame:
-    """For each doc_id the places of windows that equal a block and that another document has too."""
-    parts = shuffle_partitions(docs.sparkSession)
+    """For each doc_id the cells of words with a window that equals a block and that another document has too."""
+    parts = even_parts(docs.sparkSession)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             hashes, of, places, _ = _windows(batch.column("text"), block)
             ids = batch.column("doc_id").to_numpy()
-            yield _pack(hashes, places, of, ids, np.zeros_like(ids), parts, keep_high=False)
+            # The lowest bit of what is sent tells whether the window is a block; where it is, need only be known roughly.
+            hashes = (hashes & ~np.uint64(1)) | (places % block == 0)
+            yield _pack(hashes, places // CELL_WORDS, of, ids, np.zeros_like(ids), parts, keep_high=False)
 
     def meet(table: pa.Table) -> pa.Table:
         hashes, places, docs, _ = _unpack(table)
         order = np.argsort(hashes)
-        hashes, places, docs = hashes[order], places[order], docs[order]
+        hashes, is_block, places, docs = hashes[order] >> 1, hashes[order] & 1, places[order], docs[order]
         first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-        hit = (np.logical_or.reduceat(places % block == 0, first)
+        hit = (np.maximum.reduceat(is_block, first).astype(bool)
                & (np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first)))
         hit = np.repeat(hit, np.diff(np.append(first, len(hashes))))
-        return _by_owner(docs[hit], places[hit], "doc_id")
+        found = np.unique(np.column_stack([docs[hit], places[hit]]), axis=0)
+        return _by_owner(found[:, 0], found[:, 1], "doc_id")
 
     probes = map_batches(docs, probe, _PACKED)
     return probes.groupBy("part").applyInArrow(meet, "doc_id long, places binary")
 
 
-def _kept(text: str, removed: np.ndarray | None, digest: bool) -> tuple[int, int, str]:
+def _squeezed(docs: DataFrame) -> DataFrame:
+    """The texts compressed, since they are moved as a whole."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            packed = [zlib.compress(x.encode(), 1) for x in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
+    return map_batches(docs, run, "doc_id long, packed binary")
+
+
+def _texts(batch: pa.RecordBatch) -> list[bytes]:
+    return [zlib.decompress(x) for x in batch.column("packed").to_pylist()]
+
+
+def _kept(text: bytes, removed: np.ndarray | None, digest: bool) -> tuple[int, int, str]:
     """Number of words, number removed, and the kept words or their digest."""
-    words = text.encode().split()
+    words = text.split()
     n = len(words)
     if removed is not None:
         words = [words[k] for k in np.flatnonzero(~removed).tolist()]
@@ -134,37 +157,38 @@ def remove_repeats(docs: DataFrame, width: int = REPEAT_WORDS, digest: bool = Fa
     result = f"doc_id long, n_words long, n_removed long, {kept} string"
     # A window covers a whole block wherever it starts.
     block = max(1, width // 2)
-    parts = shuffle_partitions(docs.sparkSession)
+    parts = even_parts(docs.sparkSession)
     hits = find_anchor_hits(docs.filter("doc_id IS NOT NULL"), block)
     hits = hits.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish documents without hits; the others keep their text and hits."""
         row = TaskContext.get().partitionId() << 40
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, "packed"):
             done = []
-            for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist(), strict=True):
-                done.append((*_kept(text, None, digest), None, None, row) if not places
+            packed = batch.column("packed").to_pylist()
+            for text, places in zip(packed, batch.column("places").to_pylist(), strict=True):
+                done.append((*_kept(zlib.decompress(text), None, digest), None, None, row) if not places
                             else (None, None, None, text, b"".join(places), row))
                 row += 1
-            types = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.binary(), pa.int64())
+            types = (pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.int64())
             columns = [pa.array(x, t) for x, t in zip(zip(*done, strict=True), types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns],
-                                             ["doc_id", "n_words", "n_removed", kept, "text", "places", "row"])
+                                             ["doc_id", "n_words", "n_removed", kept, "packed", "places", "row"])
 
-    settled = save_step(map_batches(docs.join(hits, "doc_id", "left").select("doc_id", "text", "places"), settle,
-                                    f"{result}, text string, places binary, row long"))
-    open_rows = settled.filter("text IS NOT NULL")
+    settled = save_step(map_batches(_squeezed(docs).join(hits, "doc_id", "left").select("doc_id", "packed", "places"), settle,
+                                    f"{result}, packed binary, places binary, row long"))
+    open_rows = settled.filter("packed IS NOT NULL")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            hashes, of, starts, firsts = _windows(batch.column("text"), width)
+        for batch in text_slices(batches, "packed"):
+            hashes, of, starts, firsts = _windows(pa.array(_texts(batch), pa.binary()), width)
             near = np.zeros(firsts[-1] + 1, np.int64)
             for first, last, places in zip(firsts[:-1], firsts[1:], batch.column("places").to_pylist(), strict=True):
-                places = np.frombuffer(places, np.uint32).astype(np.int64)
-                places = places[places < last - first]
-                np.add.at(near, first + np.maximum(places - (width - block), 0), 1)
-                np.add.at(near, first + places + 1, -1)
+                cells = np.frombuffer(places, np.uint32).astype(np.int64) * CELL_WORDS
+                cells = cells[cells < last - first]
+                np.add.at(near, first + np.maximum(cells - (width - block), 0), 1)
+                np.add.at(near, np.minimum(first + cells + CELL_WORDS, last), -1)
             chosen = (np.cumsum(near) > 0)[firsts[of] + starts]
             yield _pack(hashes[chosen], starts[chosen], of[chosen], batch.column("doc_id").to_numpy(),
                         batch.column("row").to_numpy(), parts, keep_high=True)
@@ -177,15 +201,15 @@ def remove_repeats(docs: DataFrame, width: int = REPEAT_WORDS, digest: bool = Fa
         earliest = np.repeat(np.minimum.reduceat(docs, first), np.diff(np.append(first, len(hashes))))
         return _by_owner(rows[docs > earliest], places[docs > earliest], "row")
 
-    repeats = (map_batches(open_rows.select("doc_id", "text", "places", "row"), compare, _PACKED)
+    repeats = (map_batches(open_rows.select("doc_id", "packed", "places", "row"), compare, _PACKED)
                .groupBy("part").applyInArrow(judge, "row long, places binary")
                .groupBy("row").agg(F.collect_list("places").alias("repeats")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, "packed"):
             done = []
-            for text, places in zip(batch.column("text").to_pylist(), batch.column("repeats").to_pylist(), strict=True):
-                covered = np.zeros(len(text.encode().split()) + 1, np.int64)
+            for text, places in zip(_texts(batch), batch.column("repeats").to_pylist(), strict=True):
+                covered = np.zeros(len(text.split()) + 1, np.int64)
                 places = np.frombuffer(b"".join(places or ()), np.uint32).astype(np.int64)
                 np.add.at(covered, places, 1)
                 np.add.at(covered, places + width, -1)
@@ -195,9 +219,9 @@ def remove_repeats(docs: DataFrame, width: int = REPEAT_WORDS, digest: bool = Fa
                 [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
                  pa.array(left, pa.string())], ["doc_id", "n_words", "n_removed", kept])
 
-    finished = map_batches(open_rows.select("doc_id", "text", "row").join(repeats, "row", "left")
-                           .select("doc_id", "text", "repeats"), cut, result)
-    return settled.filter("text IS NULL").select("doc_id", "n_words", "n_removed", kept).unionByName(finished)
+    finished = map_batches(open_rows.select("doc_id", "packed", "row").join(repeats, "row", "left")
+                           .select("doc_id", "packed", "repeats"), cut, result)
+    return settled.filter("packed IS NULL").select("doc_id", "n_words", "n_removed", kept).unionByName(finished)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from equiscan.session import ship_package, work_dir
 
@@ -35,3 +36,15 @@ def save_step(df: DataFrame) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session uses for shuffled data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def even_parts(spark: SparkSession) -> list[int]:
+    """One number for each shuffle partition, such that rows dealt out by these numbers fill every partition.
+
+    Consecutive numbers would hash to some partitions several times and leave
+    a third of them empty.
+    """
+    n = shuffle_partitions(spark)
+    numbers = spark.range(20 * n + 100).select(F.col("id").cast("int").alias("part"))
+    firsts = numbers.groupBy(F.pmod(F.hash("part"), F.lit(n)).alias("to")).agg(F.min("part").alias("part")).collect()
+    return sorted(x.part for x in firsts)
