@@ -399,7 +399,7 @@ def screen_export(spark, root) -> DataFrame:
     rows = report.render(screened, keep=("position",))
     path = session.new_run_dir(spark, "reports")
     report.write_report_csv(rows, path)
-    return spark.read.option("header", True).schema(rows.schema).csv(path).orderBy("position")
+    return report.read_report_csv(spark, path, rows.schema).orderBy("position")
 
 
 @job

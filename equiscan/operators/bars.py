@@ -16,7 +16,7 @@ from equiscan.functions.cache import cached
 from equiscan.functions.dates import bar_date, iso_day
 from equiscan.functions.numbers import finite, r2
 from equiscan.functions.text import to_ticker
-from equiscan.operators.fetches import distinct_fetches, json_array_text, spread
+from equiscan.operators.fetches import distinct_fetches, json_array_text
 
 WINDOW_DAYS = 365
 
@@ -57,7 +57,7 @@ def parse_bars(raw_bars: DataFrame, with_keys: bool = False) -> DataFrame:
     read them, round), so every expression refers to a struct field of the
     previous pass instead of repeating the lookups it depends on.
     """
-    df = spread(raw_bars)
+    df = raw_bars
     for cols in _bar_stages(with_keys):
         df = df.select(*cols)
     return df
@@ -65,8 +65,11 @@ def parse_bars(raw_bars: DataFrame, with_keys: bool = False) -> DataFrame:
 
 @cached
 def _bar_stages(with_keys: bool) -> list[list]:
+    # An array that also holds something else than objects is read element by element.
+    one_by_one = F.transform(F.from_json(F.col("payload"), "array<string>"),
+                             lambda x: F.from_json(x, "map<string,string>"))
     items = F.when(json_array_text(F.col("payload")),
-                   F.from_json(F.col("payload"), "array<map<string,string>>"))
+                   F.coalesce(F.from_json(F.col("payload"), "array<map<string,string>>"), one_by_one))
     fetch_day = F.to_date(F.col("fetched_at"))
     prices = ["open_price", "high_price", "low_price", "close_price"]
 
@@ -185,7 +188,7 @@ def bar_conflicts(imported: DataFrame, landed: DataFrame) -> DataFrame:
     per_day = distinct_versions.groupBy("ticker", "date").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min(F.struct("rank", "close_price")).alias("kept"),
-        F.sort_array(F.collect_list(F.struct("close_price"))).alias("closes"))
+        F.sort_array(F.collect_set(F.struct("close_price"))).alias("closes"))
     return per_day.filter(F.col("versions") >= 2).select(
         "ticker", "date", "versions", F.col("kept.close_price").alias("kept_close"),
         F.transform("closes", lambda c: c["close_price"]).alias("closes"))
@@ -204,17 +207,15 @@ def period_days(period: str) -> int:
     return PERIODS[period]
 
 
-def _as_of(history: DataFrame, as_of) -> DataFrame:
-    """A one-row frame with the window's end date: given, or the latest stored date."""
-    if as_of is not None:
-        return history.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("as_of"))
-    return history.agg(F.max("date").alias("as_of"))
-
-
 def _with_as_of(rows: DataFrame, as_of, history: DataFrame | None = None) -> DataFrame:
-    """``rows`` with the window end date; by default the latest date of ``history``."""
-    # The end date is a single row, so broadcasting it is bounded whatever the data size.
-    return rows.crossJoin(F.broadcast(_as_of(rows if history is None else history, as_of)))
+    """``rows`` with the window's end date: given, or the latest date of ``history`` (by default of ``rows``).
+
+    The date is looked up first and is a constant of the plan, so the window's
+    start reaches the scan and old files are skipped.
+    """
+    if as_of is None:
+        as_of = (rows if history is None else history).agg(F.max("date")).first()[0]
+    return rows.withColumn("as_of", F.lit(as_of).cast("date"))
 
 
 def price_window(history: DataFrame, tickers, period: str = "1y", as_of=None) -> DataFrame:

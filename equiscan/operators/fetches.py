@@ -17,21 +17,6 @@ def distinct_fetches(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return df.dropDuplicates(keys or FETCH_KEY)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster when it yields fewer splits than there are cores.
-
-    Landed payloads compress well, so a small file can hold a lot of JSON in a
-    single row group; parsing it would then run on one or two cores. On large
-    inputs the scan already has more splits than cores and this is a no-op.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def json_object_text(payload: Column) -> Column:
     """Whether a JSON text starts as an object."""
     return payload.rlike(r"^\s*\{")

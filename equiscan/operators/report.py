@@ -7,7 +7,7 @@ text. Keeping the steps apart keeps each generated expression small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiscan.functions.cache import cached
@@ -96,10 +96,20 @@ def export_report(stocks: DataFrame) -> DataFrame:
     return render(stocks)
 
 
+# Quotes double inside quotes, and white space at the ends of a value belongs to it.
+_CSV = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False}
+
+
 def write_report_csv(report: DataFrame, path: str) -> None:
     """Write report rows as CSV with a header, UTF-8, in ``position`` order.
 
     A global sort feeds the writer, so part files follow position order.
     """
     report.orderBy("position").write.mode("errorifexists") \
-        .option("header", True).option("encoding", "UTF-8").csv(path)
+        .options(**_CSV).csv(path)
+
+
+def read_report_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of a written report, each value as it was."""
+    return spark.read.options(**_CSV, multiLine=True).schema(schema).csv(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from equiscan.functions.numbers import strip_space
 from equiscan import schemas
 from equiscan.functions.text import strip_suffix
 
@@ -70,13 +71,13 @@ def number_rows(df: DataFrame, order: list[Column]) -> DataFrame:
     inside each. A row's position is the number of rows in earlier partitions
     (a tiny per-partition count, broadcast back) plus its index inside its own
     partition, so no single task ever holds every row, as an unpartitioned
-    window would. Both branches see the same range layout: the bounds come
-    from sampling the same sort keys of the same input splits.
+    window would. The sorted rows are kept (in memory, or on disk when they
+    don't fit), so the counts and the rows come from one and the same layout.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     local = df.repartitionByRange(parts, *order).sortWithinPartitions(*order) \
         .withColumn("_part", F.spark_partition_id()) \
-        .withColumn("_index", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+        .withColumn("_index", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).persist()
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
@@ -175,7 +176,7 @@ def parse_ticker_list(spark, tickers: str) -> DataFrame:
 def request_tickers(requests: DataFrame) -> DataFrame:
     """Requested tickers from (ticker text, order): trimmed, upper-cased, first appearance kept,
     numbered 1.. in order of first appearance."""
-    cleaned = requests.select(F.upper(F.trim(F.col("ticker"))).alias("ticker"), F.col("order"))
+    cleaned = requests.select(F.upper(strip_space(F.col("ticker"))).alias("ticker"), F.col("order"))
     first = cleaned.filter(F.col("ticker").isNotNull()).groupBy("ticker").agg(F.min("order").alias("order"))
     return number_rows(first, [F.col("order").asc()]).select("ticker", "position")
 

@@ -14,20 +14,6 @@ from equiscan.sources.tables import read_landed
 
 FEED_TABLES = ["raw_quotes", "raw_results", "raw_shareholding", "raw_pages", "raw_bars"]
 
-# Largest symbol list joined by broadcast (a few tens of MB of short strings).
-BROADCAST_SYMBOLS = 2_000_000
-
-
-def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_SYMBOLS) -> DataFrame:
-    """Broadcast a key list when a count proves it small, else leave it to a shuffle join.
-
-    Narrowing raw feeds by a symbol list this way avoids shuffling the
-    payloads; above the limit the join shuffles like any other.
-    """
-    if keys.limit(limit + 1).count() <= limit:
-        return F.broadcast(keys)
-    return keys
-
 
 @dataclass
 class Feeds:
@@ -51,10 +37,16 @@ class Feeds:
         the Parquet scan), a semi-join for a set."""
         if isinstance(symbols, str):
             return Feeds(*[t.filter(F.col("symbol") == F.lit(symbols)) for t in self.tables()])
-        keys = broadcast_if_small(symbols.select("symbol").distinct())
+        keys = symbols.select("symbol").distinct()
         return Feeds(*[t.join(keys, "symbol", "left_semi") for t in self.tables()])
 
 
+def latest_fetches(feeds: Feeds) -> Feeds:
+    """Only each symbol's latest fetch with a valid quote, chosen before any other payload is read."""
+    latest = valid_quotes(feeds).groupBy("symbol").agg(F.max("fetched_at").alias("fetched_at"))
+    return Feeds(*[t.join(latest, FETCH_KEY, "left_semi") for t in feeds.tables()])
+
+
 def valid_quotes(feeds: Feeds) -> DataFrame:
     return quotes.normalize_quotes(feeds.raw_quotes)
 
@@ -73,7 +65,6 @@ def fetch_snapshots(feeds: Feeds) -> DataFrame:
     return snapshots.merge_sources(q, growth, holdings, valuation)
 
 
-
 def valid_fetch_bars(feeds: Feeds) -> DataFrame:
     """Cleaned bars of fetches that also carry a valid quote."""
     q = valid_quotes(feeds).select(*FETCH_KEY)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from equiscan.operators import bars as bar_ops
 from equiscan.operators import coverage, requests, snapshots
-from equiscan.plans.feeds import Feeds, fetch_snapshots, valid_fetch_bars, valid_quotes
+from equiscan.plans.feeds import Feeds, fetch_snapshots, latest_fetches, valid_fetch_bars, valid_quotes
 from equiscan.plans.store import Store
 
 
@@ -23,7 +23,7 @@ def _scope(feeds: Feeds, symbols) -> Feeds:
 
 def refresh_stocks(store: Store, feeds: Feeds, symbols=None) -> DataFrame:
     """Replace each scoped ticker's row by its latest fetch with a valid quote; write a new version."""
-    updates = snapshots.latest_per_ticker(fetch_snapshots(_scope(feeds, symbols)))
+    updates = snapshots.latest_per_ticker(fetch_snapshots(latest_fetches(_scope(feeds, symbols))))
     return store.write_stocks(snapshots.replace_rows(store.stocks(), updates))
 
 

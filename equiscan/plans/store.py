@@ -105,7 +105,8 @@ class Store:
     def append_price_history(self, bars: DataFrame) -> None:
         """Append bar rows, clustered by month and sorted by (ticker, date) inside each file."""
         out = bars.select(*schemas.PRICE_NAMES).withColumn("month", F.trunc("date", "month"))
-        out.repartition("month", "ticker").sortWithinPartitions("ticker", "date") \
+        # Rebalancing gathers each month in as few files as its size allows.
+        out.hint("rebalance", "month").sortWithinPartitions("month", "ticker", "date") \
             .write.mode("append").partitionBy("month").parquet(self.path("price_history"))
 
     def write_quarantine(self, name: str, rows: DataFrame) -> DataFrame:

@@ -13,25 +13,16 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "spark.checkpoint.dir"
 
 
-BROADCAST_LIMIT = str(10 * 1024 * 1024)
-
-
 def configure(spark: SparkSession) -> SparkSession:
     """Settings every job relies on.
 
     * UTC session time (timestamps in the feeds carry no zone).
     * Adaptive execution with skew-join splitting and partition coalescing.
-    * Joins are broadcast only on *measured* sizes: the planner's size
-      estimates are switched off for broadcasting, and adaptive execution turns
-      a shuffle join into a broadcast join only when the shuffled side actually
-      came out under the limit. Explicit broadcasts remain for one-row frames.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", BROADCAST_LIMIT)
     return spark
 
 

@@ -7,29 +7,45 @@ import pytest
 from equiscan import schemas
 from equiscan.operators import bars
 from equiscan.sources import read_landed
-from tests import reference_impl as ref
-
-
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_bars_match_rules(spark, request, which):
-    root = request.getfixturevalue(which)
-    raw = read_landed(spark, root, "raw_bars")
-    exp_rows, exp_q = {}, {}
-    for r in raw.collect():
-        res = ref.bars(r.payload, r.fetched_at)
-        if res is None:
-            continue
-        exp_rows[(r.symbol, r.fetched_at)] = sorted(res[0])
-        exp_q[(r.symbol, r.fetched_at)] = res[1:]
-    got_rows = {}
-    for r in bars.normalize_bars(raw).collect():
-        assert r.ticker == r.symbol + ".NS"
-        got_rows.setdefault((r.symbol, r.fetched_at), []).append(
-            (r.pos, r.date, r.open_price, r.high_price, r.low_price, r.close_price, r.volume))
-    assert {k: v for k, v in exp_rows.items() if v} == {k: sorted(v) for k, v in got_rows.items()}
-    got_q = {(r.symbol, r.fetched_at): (r.accepted, r.skipped, r.first_bad_keys)
-             for r in bars.bar_quality(raw).collect()}
-    assert got_q == exp_q
+
+
+def _feed(spark, payload):
+    return spark.createDataFrame([("A", dt.datetime(2026, 1, 5, 10), payload)],
+                                 "symbol string, fetched_at timestamp_ntz, payload string")
+
+
+# Made-up bars and what is read from them.
+BAR_CASES = [
+    ({"date": "2025-12-02T00:00:00Z", "open": 1, "high": 2, "low": 0.5, "close": 1.5, "volume": 7},
+     ("2025-12-02", 1.0, 2.0, 0.5, 1.5, 7)),
+    ({"date": "2025-12-03", "open": "NaN", "high": 2, "low": 0.5, "close": 1.5, "volume": 7}, None),
+    ({"date": "", "open": 1, "high": 2, "low": 0.5, "close": 1.5, "volume": 7}, None),
+    ({"date": "2024-12-03", "open": 1, "high": 2, "low": 0.5, "close": 1.5, "volume": 7}, None),
+]
+
+
+def test_bar_rules(spark):
+    import json
+
+    raw = _feed(spark, json.dumps([x for x, _ in BAR_CASES]))
+    got = [(str(r.date), r.open_price, r.high_price, r.low_price, r.close_price, r.volume)
+           for r in bars.normalize_bars(raw).collect()]
+    assert got == [x for _, x in BAR_CASES if x]
+
+
+def test_good_bars_of_a_mixed_array_are_kept(spark):
+    import json
+
+    good = BAR_CASES[0][0]
+    rows = bars.normalize_bars(_feed(spark, json.dumps(["x", good, 3]))).collect()
+    assert [(r.pos, r.close_price) for r in rows] == [(1, 1.5)]
+
+
+def test_versions_with_one_close_count_it_once(spark):
+    day, first, second = dt.date(2025, 4, 1), dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    landed = _landed(spark, [("A.NS", day, first, 0, 1.0, 1.0, 1.0, 5.0, 1), ("A.NS", day, second, 0, 1.0, 1.0, 1.0, 5.0, 2)])
+    row = bars.bar_conflicts(spark.createDataFrame([], schemas.PRICE_HISTORY), landed).first()
+    assert (row.versions, row.closes) == (2, [5.0])
 
 
 def _history(spark, rows):

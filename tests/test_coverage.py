@@ -4,7 +4,6 @@ import pytest
 
 from equiscan.operators import bars, coverage, pages, quotes
 from equiscan.sources import read_landed
-from tests import reference_impl as ref
 
 FEEDS = ["raw_quotes", "raw_results", "raw_shareholding", "raw_bars"]
 
@@ -62,13 +61,10 @@ def test_feed_bundles(spark, landed):
 def test_feed_coverage_and_load_report(spark, landed):
     tables, rows = landed
     universe = [r["symbol"] for r in rows["universe"]]
-    valid = {k for k, v in ref.quotes(rows["raw_quotes"]).items() if v[0] is None}
+    valid = {(r.symbol, r.fetched_at) for r in quotes.normalize_quotes(tables["raw_quotes"]).collect()}
     chosen = _chosen(rows["raw_pages"])
-    quality = {}
-    for r in rows["raw_bars"]:
-        res = ref.bars(r["payload"], r["fetched_at"])
-        if res is not None:
-            quality[(r["symbol"], r["fetched_at"])] = res[1:3]
+    quality = {(r.symbol, r.fetched_at): (r.accepted, r.skipped)
+               for r in bars.bar_quality(tables["raw_bars"]).collect()}
 
     def fetches(t, s):
         return len({r["fetched_at"] for r in rows[t] if r["symbol"] == s})

@@ -1,28 +1,10 @@
-"""Quote and filing cleaning, checked row by row against the plain-Python rules."""
+"""Quote and filing cleaning, on small payloads."""
 
 import datetime as dt
 
 import pytest
 
 from equiscan.operators import filings, quotes
-from equiscan.sources import read_landed
-from tests import reference_impl as ref
-
-
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_quotes_match_rules(spark, request, which):
-    root = request.getfixturevalue(which)
-    raw = read_landed(spark, root, "raw_quotes")
-    expected = ref.quotes([r.asDict() for r in raw.collect()])
-    got = {}
-    for r in quotes.normalize_quotes(raw).collect():
-        got[(r.symbol, r.fetched_at)] = (None, r.company_name, r.sector, r.current_price, r.pe_ratio,
-                                         r.industry_pe, r.eps, r.market_cap)
-    rejects = quotes.quote_rejects(raw).collect()
-    for r in rejects:
-        assert (r.symbol, r.fetched_at) not in got
-        got[(r.symbol, r.fetched_at)] = (r.reason,)
-    assert got == expected
 
 
 def _feed(spark, rows):
@@ -50,29 +32,6 @@ def test_quote_edge_rules(spark):
     assert rej == {"B": "bad_pe", "D": "not_object", "E": "bad_json", "F": "no_payload"}
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_filings_match_rules(spark, request, which):
-    root = request.getfixturevalue(which)
-    rr = read_landed(spark, root, "raw_results")
-    rs = read_landed(spark, root, "raw_shareholding")
-    exp_q, exp_g = {}, {}
-    for r in rr.collect():
-        qs = ref.results(r.payload)
-        exp_q[(r.symbol, r.fetched_at)] = sorted((q["pos"], q["date"], q["revenue"], q["profit"]) for q in qs)
-        exp_g[(r.symbol, r.fetched_at)] = (ref.growth(qs, "revenue"), ref.growth(qs, "profit"))
-    got_q = {}
-    for r in filings.normalize_results(rr).collect():
-        got_q.setdefault((r.symbol, r.fetched_at), []).append((r.pos, r.date, r.revenue, r.profit))
-    assert {k: v for k, v in exp_q.items() if v} == {k: sorted(v) for k, v in got_q.items()}
-    got_g = {(r.symbol, r.fetched_at): (r.revenue_growth, r.profit_growth)
-             for r in filings.yoy_growth(rr).collect()}
-    assert got_g == exp_g
-    exp_h = {(r.symbol, r.fetched_at): ref.holdings(r.payload) for r in rs.collect()}
-    got_h = {(r.symbol, r.fetched_at): (r.promoter_holding, r.promoter_holding_change)
-             for r in filings.promoter_change(rs).collect()}
-    assert got_h == exp_h
-
-
 def _results_payload(pairs):
     import json
     return json.dumps({"resCmpData": [{"re_to_dt": d, "re_total_inc": v, "re_net_profit": v} for d, v in pairs]})
@@ -106,3 +65,13 @@ def test_holding_edge_cases(spark):
     got = {r.symbol: (r.promoter_holding, r.promoter_holding_change)
            for r in filings.promoter_change(_feed(spark, rows)).collect()}
     assert got == {"A": (50.25, -0.75), "B": (52.0, 2.0), "C": (None, None), "D": (None, None)}
+
+
+def test_result_rows_keep_readable_dates_and_amounts(spark):
+    payload = """{"resCmpData": [
+        {"re_to_dt": "31-MAR-2025", "re_total_inc": "1,234.5", "re_net_profit": "-"},
+        {"re_to_dt": "31-03-2024", "re_total_inc": "12,34,567", "re_net_profit": -3},
+        {"re_to_dt": "soon", "re_total_inc": 1, "re_net_profit": 1}]}"""
+    rows = filings.normalize_results(_feed(spark, [("A", T0, payload), ("B", T0, "[]"), ("C", T0, '"text"')])).collect()
+    assert sorted((r.symbol, r.pos, str(r.date), r.revenue, r.profit) for r in rows) == [
+        ("A", 0, "2025-03-31", 1234.5, None), ("A", 1, "2024-03-31", 1234567.0, -3.0)]

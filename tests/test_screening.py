@@ -108,3 +108,28 @@ def test_report_formatting(spark):
     assert got["B.NS"] == ("—", "—", "—", "—", "—", "—", "—", "—", "12,34,567")
     assert got["C.NS"] == ("X", "₹2.67", "₹50.0K", "7", "-1.3x", "10.0x", "0.0%", "0.13", "0.1")
     assert got["D.NS"][2] == "₹1000"
+
+
+def test_positions_count_up_on_many_rows(spark):
+    from pyspark.sql import functions as F
+
+    rows = spark.range(0, 150_000, 1, 40).select(
+        F.concat(F.lit("T"), "id").alias("ticker"), F.rand(5).alias("market_cap"), F.repeat(F.lit("x"), 20).alias("name"))
+    got = screening.number_rows(rows, screening.sort_order()).agg(
+        F.count("*"), F.countDistinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(got) == (150_000, 150_000, 1, 150_000)
+
+
+def test_requested_tickers_lose_every_kind_of_space(spark):
+    asked = spark.createDataFrame([("a.ns\u00a0", 1), (" A.NS", 2), ("b.ns", 3)], "ticker string, order int")
+    assert [tuple(r) for r in screening.request_tickers(asked).orderBy("position").collect()] == [("A.NS", 1), ("B.NS", 2)]
+
+
+def test_report_survives_its_csv(spark, scratch):
+    from equiscan.operators import report
+
+    rows = spark.createDataFrame([(1, 'Line\nbreak "quoted"', "Energy "), (2, " x, y", None)],
+                                 "position int, name string, sector string")
+    report.write_report_csv(rows, f"{scratch}/report")
+    back = report.read_report_csv(spark, f"{scratch}/report", rows.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
