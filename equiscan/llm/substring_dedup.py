@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiscan.llm.tables import even_parts, map_batches, read_table, save_step
-from equiscan.llm.words import rows_of, string_bytes, text_slices, window_hashes, word_hashes, word_spans
+from equiscan.llm.words import SLICE_BYTES, rows_of, string_bytes, text_slices, window_hashes, word_hashes, word_spans
 
 REPEAT_WORDS = 50
 CELL_WORDS = 32
@@ -31,6 +31,7 @@ CELL_WORDS = 32
 
 _PACKED = "part int, high binary, low binary, steps binary, docs binary, rows binary, sizes binary"
 _NAMES = [x.split()[0] for x in _PACKED.split(", ")]
+_DEALT = "part int, owners binary, places binary"
 
 
 def _pack(hashes: np.ndarray, places: np.ndarray, of: np.ndarray, docs: np.ndarray, rows: np.ndarray,
@@ -69,14 +70,31 @@ def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return hashes, places, np.repeat(joined("docs", np.int64), sizes), np.repeat(joined("rows", np.int64), sizes)
 
 
-def _by_owner(owners: np.ndarray, places: np.ndarray, name: str) -> pa.Table:
+def _deal_places(owners: np.ndarray, places: np.ndarray, parts: list[int]) -> pa.Table:
+    """Places dealt out by their owner, one row for each part."""
+    home = owners % len(parts)
+    order = np.lexsort((owners, home))
+    bounds = np.searchsorted(home[order], np.arange(len(parts) + 1))
+    filled = np.flatnonzero(np.diff(bounds)).tolist()
+    own = [order[bounds[k]:bounds[k + 1]] for k in filled]
+    return pa.table({"part": pa.array([parts[k] for k in filled], pa.int32()),
+                     "owners": pa.array([owners[x].astype(np.int64).tobytes() for x in own], pa.binary()),
+                     "places": pa.array([places[x].astype(np.uint32).tobytes() for x in own], pa.binary())})
+
+
+def _gather_places(dealt: DataFrame, owner: str) -> DataFrame:
     """One row for each owner with all its places."""
-    order = np.argsort(owners, kind="stable")
-    owners, places = owners[order], places[order].astype(np.uint32)
-    own, first = np.unique(owners, return_index=True)
-    bounds = [*first.tolist(), len(owners)]
-    found = [places[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    return pa.table({name: pa.array(own, pa.int64()), "places": pa.array(found, pa.binary())})
+    def gather(table: pa.Table) -> pa.Table:
+        owners = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["owners"]])
+        places = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["places"]])
+        order = np.argsort(owners, kind="stable")
+        owners, places = owners[order], places[order]
+        own, first = np.unique(owners, return_index=True)
+        bounds = [*first.tolist(), len(owners)]
+        found = [places[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return pa.table({owner: pa.array(own, pa.int64()), "places": pa.array(found, pa.binary())})
+
+    return dealt.groupBy("part").applyInArrow(gather, f"{owner} long, places binary")
 
 
 def _windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -111,10 +129,10 @@ def find_anchor_hits(docs: DataFrame, block: int) -> DataFrame:
                & (np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first)))
         hit = np.repeat(hit, np.diff(np.append(first, len(hashes))))
         found = np.unique(np.column_stack([docs[hit], places[hit]]), axis=0)
-        return _by_owner(found[:, 0], found[:, 1], "doc_id")
+        return _deal_places(found[:, 0], found[:, 1], parts)
 
     probes = map_batches(docs, probe, _PACKED)
-    return probes.groupBy("part").applyInArrow(meet, "doc_id long, places binary")
+    return _gather_places(probes.groupBy("part").applyInArrow(meet, _DEALT), "doc_id")
 
 
 def _squeezed(docs: DataFrame) -> DataFrame:
@@ -127,8 +145,16 @@ def _squeezed(docs: DataFrame) -> DataFrame:
     return map_batches(docs, run, "doc_id long, packed binary")
 
 
-def _texts(batch: pa.RecordBatch) -> list[bytes]:
-    return [zlib.decompress(x) for x in batch.column("packed").to_pylist()]
+def _unpacked_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The same rows in slices whose texts, unpacked, have about SLICE_BYTES bytes, and these texts."""
+    for batch in batches:
+        start, size, texts = 0, 0, []
+        for k, packed in enumerate(batch.column("packed")):
+            texts.append(zlib.decompress(packed.as_buffer()))
+            size += len(texts[-1])
+            if size >= SLICE_BYTES or k == batch.num_rows - 1:
+                yield batch.slice(start, len(texts)), texts
+                start, size, texts = k + 1, 0, []
 
 
 def _kept(text: bytes, removed: np.ndarray | None, digest: bool) -> tuple[int, int, str]:
@@ -159,17 +185,16 @@ def remove_repeats(docs: DataFrame, width: int = REPEAT_WORDS, digest: bool = Fa
     block = max(1, width // 2)
     parts = even_parts(docs.sparkSession)
     hits = find_anchor_hits(docs.filter("doc_id IS NOT NULL"), block)
-    hits = hits.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish documents without hits; the others keep their text and hits."""
         row = TaskContext.get().partitionId() << 40
-        for batch in text_slices(batches, "packed"):
+        for batch, texts in _unpacked_slices(batches):
             done = []
-            packed = batch.column("packed").to_pylist()
-            for text, places in zip(packed, batch.column("places").to_pylist(), strict=True):
-                done.append((*_kept(zlib.decompress(text), None, digest), None, None, row) if not places
-                            else (None, None, None, text, b"".join(places), row))
+            for text, packed, places in zip(texts, batch.column("packed").to_pylist(), batch.column("places").to_pylist(),
+                                            strict=True):
+                done.append((*_kept(text, None, digest), None, None, row) if not places
+                            else (None, None, None, packed, places, row))
                 row += 1
             types = (pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.int64())
             columns = [pa.array(x, t) for x, t in zip(zip(*done, strict=True), types, strict=True)]
@@ -181,8 +206,8 @@ def remove_repeats(docs: DataFrame, width: int = REPEAT_WORDS, digest: bool = Fa
     open_rows = settled.filter("packed IS NOT NULL")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "packed"):
-            hashes, of, starts, firsts = _windows(pa.array(_texts(batch), pa.binary()), width)
+        for batch, texts in _unpacked_slices(batches):
+            hashes, of, starts, firsts = _windows(pa.array(texts, pa.binary()), width)
             near = np.zeros(firsts[-1] + 1, np.int64)
             for first, last, places in zip(firsts[:-1], firsts[1:], batch.column("places").to_pylist(), strict=True):
                 cells = np.frombuffer(places, np.uint32).astype(np.int64) * CELL_WORDS
@@ -199,18 +224,17 @@ def remove_repeats(docs: DataFrame, width: int = REPEAT_WORDS, digest: bool = Fa
         hashes, places, docs, rows = hashes[order], places[order], docs[order], rows[order]
         first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
         earliest = np.repeat(np.minimum.reduceat(docs, first), np.diff(np.append(first, len(hashes))))
-        return _by_owner(rows[docs > earliest], places[docs > earliest], "row")
+        return _deal_places(rows[docs > earliest], places[docs > earliest], parts)
 
-    repeats = (map_batches(open_rows.select("doc_id", "packed", "places", "row"), compare, _PACKED)
-               .groupBy("part").applyInArrow(judge, "row long, places binary")
-               .groupBy("row").agg(F.collect_list("places").alias("repeats")))
+    compared = map_batches(open_rows.select("doc_id", "packed", "places", "row"), compare, _PACKED)
+    repeats = _gather_places(compared.groupBy("part").applyInArrow(judge, _DEALT), "row").withColumnRenamed("places", "repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "packed"):
+        for batch, texts in _unpacked_slices(batches):
             done = []
-            for text, places in zip(_texts(batch), batch.column("repeats").to_pylist(), strict=True):
+            for text, places in zip(texts, batch.column("repeats").to_pylist(), strict=True):
                 covered = np.zeros(len(text.split()) + 1, np.int64)
-                places = np.frombuffer(b"".join(places or ()), np.uint32).astype(np.int64)
+                places = np.frombuffer(places or b"", np.uint32).astype(np.int64)
                 np.add.at(covered, places, 1)
                 np.add.at(covered, places + width, -1)
                 done.append(_kept(text, np.cumsum(covered)[:-1] > 0, digest))
