@@ -345,18 +345,19 @@ def refresh_from_requests(spark, root) -> DataFrame:
 # ---- screens over stored snapshots
 
 @job
-def screen_stocks(spark, root) -> DataFrame:
-    return screening.screen_stocks(_stocks(spark, root))
+def screen_stocks(spark, root, **bounds) -> DataFrame:
+    """``bounds``: sector, min_pe, max_pe and min_roe, each optional; the same in the screens below."""
+    return screening.screen_stocks(_stocks(spark, root), **bounds)
 
 
 @job
-def sort_stocks(spark, root) -> DataFrame:
-    return screening.sort_stocks(_stocks(spark, root))
+def sort_stocks(spark, root, sort_by: str = "market_cap", order: str = "desc") -> DataFrame:
+    return screening.sort_stocks(_stocks(spark, root), sort_by, order)
 
 
 @job
-def screen_and_sort(spark, root) -> DataFrame:
-    return screening.screen_and_sort(_stocks(spark, root))
+def screen_and_sort(spark, root, sort_by: str = "market_cap", order: str = "desc", **bounds) -> DataFrame:
+    return screening.screen_and_sort(_stocks(spark, root), sort_by=sort_by, order=order, **bounds)
 
 
 @job
@@ -379,8 +380,8 @@ def heatmap_scores(spark, root, metric: str = "pe_ratio") -> DataFrame:
 
 
 @job
-def screen_heatmap(spark, root, metric: str = "pe_ratio") -> DataFrame:
-    return screening.heatmap_scores(screening.screen_filter(_stocks(spark, root)), metric)
+def screen_heatmap(spark, root, metric: str = "pe_ratio", **bounds) -> DataFrame:
+    return screening.heatmap_scores(screening.screen_filter(_stocks(spark, root), **bounds), metric)
 
 
 @job
@@ -394,8 +395,8 @@ def export_report(spark, root) -> DataFrame:
 
 
 @job
-def screen_export(spark, root) -> DataFrame:
-    screened = screening.screen_and_sort(_stocks(spark, root))
+def screen_export(spark, root, sort_by: str = "market_cap", order: str = "desc", **bounds) -> DataFrame:
+    screened = screening.screen_and_sort(_stocks(spark, root), sort_by=sort_by, order=order, **bounds)
     rows = report.render(screened, keep=("position",))
     path = session.new_run_dir(spark, "reports")
     report.write_report_csv(rows, path)
@@ -403,13 +404,17 @@ def screen_export(spark, root) -> DataFrame:
 
 
 @job
-def compare_stocks(spark, root) -> DataFrame:
-    return screening.compare_stocks(_stocks(spark, root), _requested(spark, root))
+def compare_stocks(spark, root, tickers: str | None = None) -> DataFrame:
+    """``tickers``: a comma-separated list; without it, all tickers of the request log."""
+    wanted = _requested(spark, root) if tickers is None else screening.parse_ticker_list(spark, tickers)
+    return screening.compare_stocks(_stocks(spark, root), wanted)
 
 
 @job
-def compare_matrix(spark, root) -> DataFrame:
-    return screening.compare_matrix(_stocks(spark, root), _requested(spark, root))
+def compare_matrix(spark, root, tickers: str | None = None) -> DataFrame:
+    """``tickers`` as in ``compare_stocks``."""
+    wanted = _requested(spark, root) if tickers is None else screening.parse_ticker_list(spark, tickers)
+    return screening.compare_matrix(_stocks(spark, root), wanted)
 
 
 # ---- summaries

@@ -4,7 +4,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from equiscan import schemas
+from equiscan import jobs, schemas
 from equiscan.operators import report, screening, summaries
 
 COLS = ["ticker", "sector", "current_price", "market_cap", "pe_ratio", "roe", "debt_to_equity",
@@ -133,3 +133,15 @@ def test_report_survives_its_csv(spark, scratch):
     report.write_report_csv(rows, f"{scratch}/report")
     back = report.read_report_csv(spark, f"{scratch}/report", rows.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_jobs_pass_their_parameters_on(spark, sf001):
+    stocks = jobs.screen_and_sort(spark, sf001).collect()
+    cheap = jobs.screen_and_sort(spark, sf001, sort_by="roe", order="asc", max_pe=20).collect()
+    want = sorted(((r.roe is None, r.roe or 0, r.ticker) for r in stocks if r.pe_ratio is not None and r.pe_ratio <= 20))
+    assert [r.ticker for r in cheap] == [x[2] for x in want]
+    assert {r.ticker for r in jobs.screen_stocks(spark, sf001, max_pe=20).collect()} == {r.ticker for r in cheap}
+    assert {r.position for r in jobs.screen_export(spark, sf001, max_pe=20).collect()} == set(range(1, len(cheap) + 1))
+    first, second = stocks[1].ticker, stocks[0].ticker
+    compared = jobs.compare_stocks(spark, sf001, f" {first.lower()}, {second},{first}").collect()
+    assert {r.ticker for r in compared} == {first, second}
