@@ -56,13 +56,18 @@ def _imported(spark, root) -> DataFrame:
     return bars.import_bar_history(_t(spark, root, "bar_history"))
 
 
-def _price_store(spark, root) -> DataFrame:
-    """The price store: imported bars plus every landed bar, first write winning.
+def _filled_store(spark, root) -> Store:
+    """A store with the imported bars plus every landed bar, first write winning."""
+    store = _new_store(spark, root, "store", with_snapshots=False)
+    store.append_price_history(_imported(spark, root))
+    landed = bars.normalize_bars(_t(spark, root, "raw_bars"))
+    store.append_price_history(bars.unseen_bars(store.price_history(), landed))
+    return store
 
-    It is written as a table first (as ``append_bars`` does), so the queries
-    over it scan Parquet instead of parsing the bar feed once per use.
-    """
-    return append_bars(spark, root)
+
+def _price_store(spark, root) -> DataFrame:
+    """The price history as a written table, so that queries scan only the months they need."""
+    return _filled_store(spark, root).price_history(with_month=True)
 
 
 def _parsed_pages(spark, root) -> DataFrame:
@@ -220,11 +225,7 @@ def import_bar_history(spark, root) -> DataFrame:
 
 @job
 def append_bars(spark, root) -> DataFrame:
-    store = _new_store(spark, root, "store", with_snapshots=False)
-    store.append_price_history(_imported(spark, root))
-    landed = bars.normalize_bars(_t(spark, root, "raw_bars"))
-    store.append_price_history(bars.unseen_bars(store.price_history(), landed))
-    return store.price_history()
+    return _filled_store(spark, root).price_history()
 
 
 @job
@@ -233,14 +234,16 @@ def bar_conflicts(spark, root) -> DataFrame:
 
 
 @job
-def price_window(spark, root, period: str = "1y") -> DataFrame:
-    u = _t(spark, root, "universe").select(F.concat("symbol", F.lit(".NS")).alias("ticker"))
-    return bars.price_window(_price_store(spark, root), u, period)
+def price_window(spark, root, period: str = "1y", tickers: list[str] | None = None, as_of=None) -> DataFrame:
+    """Bars of ``tickers`` (by default all tracked ones) in the period up to ``as_of`` (by default the latest bar)."""
+    if tickers is None:
+        tickers = _t(spark, root, "universe").select(F.concat("symbol", F.lit(".NS")).alias("ticker"))
+    return bars.price_window(_price_store(spark, root), tickers, period, as_of)
 
 
 @job
-def period_trend(spark, root, period: str = "3mo") -> DataFrame:
-    return bars.period_trend(_price_store(spark, root), period)
+def period_trend(spark, root, period: str = "3mo", as_of=None) -> DataFrame:
+    return bars.period_trend(_price_store(spark, root), period, as_of)
 
 
 @job

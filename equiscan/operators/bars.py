@@ -218,6 +218,14 @@ def _with_as_of(rows: DataFrame, as_of, history: DataFrame | None = None) -> Dat
     return rows.withColumn("as_of", F.lit(as_of).cast("date"))
 
 
+def _since(rows: DataFrame, days: int) -> DataFrame:
+    """Rows from ``days`` before ``as_of`` on; a stored history with its ``month`` column skips earlier folders."""
+    start = F.date_sub("as_of", days)
+    if "month" in rows.columns:
+        rows = rows.filter(F.col("month") >= F.trunc(start, "month"))
+    return rows.filter(F.col("date") >= start)
+
+
 def price_window(history: DataFrame, tickers, period: str = "1y", as_of=None) -> DataFrame:
     """Bars of the requested tickers on or after ``as_of`` minus the period, oldest first.
 
@@ -231,8 +239,7 @@ def price_window(history: DataFrame, tickers, period: str = "1y", as_of=None) ->
         wanted = history.sparkSession.createDataFrame(
             [(t.upper(),) for t in tickers], "ticker string").distinct()
     rows = _with_as_of(history.join(wanted, "ticker", "left_semi"), as_of, history)
-    return rows.filter(F.col("date") >= F.date_sub("as_of", days)) \
-        .select(*schemas.PRICE_NAMES).orderBy("ticker", "date")
+    return _since(rows, days).select(*schemas.PRICE_NAMES).orderBy("ticker", "date")
 
 
 def _trend(in_window: Column) -> list[Column]:
@@ -245,7 +252,7 @@ def _trend(in_window: Column) -> list[Column]:
 def period_trend(history: DataFrame, period: str = "1y", as_of=None) -> DataFrame:
     """Per ticker: first and last close in the window, bar count and whether it ended up."""
     days = period_days(period)
-    rows = _with_as_of(history, as_of).filter(F.col("date") >= F.date_sub("as_of", days))
+    rows = _since(_with_as_of(history, as_of), days)
     first, last, n = _trend(F.lit(True))
     return rows.groupBy("ticker").agg(first.alias("first_close"), last.alias("last_close"),
                                       n.alias("bars")) \
@@ -254,8 +261,7 @@ def period_trend(history: DataFrame, period: str = "1y", as_of=None) -> DataFram
 
 def trend_all_periods(history: DataFrame, as_of=None) -> DataFrame:
     """``period_trend`` for all four periods in one aggregation pass."""
-    rows = _with_as_of(history, as_of).filter(
-        F.col("date") >= F.date_sub("as_of", max(PERIODS.values())))
+    rows = _since(_with_as_of(history, as_of), max(PERIODS.values()))
     aggs = []
     for name, days in PERIODS.items():
         first, last, n = _trend(F.col("date") >= F.date_sub("as_of", days))

@@ -1,9 +1,12 @@
 """Plan checks: Python runs only in the page reader, filters reach the scan, pruning applies."""
 
+import re
+
 import pytest
 
 from equiscan import jobs
-from equiscan.operators import screening
+from equiscan.operators import bars, screening
+from equiscan.plans.store import Store
 from equiscan.sources import read_landed
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
@@ -43,3 +46,13 @@ def test_column_pruning_at_the_scan(spark, sf001):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<sector:string,current_price:double,market_cap:double,pe_ratio:double," \
            "roe:double,roce:double>" in scan
+
+
+def test_price_windows_skip_the_folders_of_earlier_months(spark, sf001, scratch):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    store = Store(spark, f"{scratch}/months")
+    store.append_price_history(bars.import_bar_history(read_landed(spark, sf001, "bar_history")))
+    history = store.price_history(with_month=True)
+    for df in (bars.price_window(history, ["X.NS"], "1mo"), bars.period_trend(history, "1mo"),
+               bars.trend_all_periods(history)):
+        assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ >= \d", _plan(df))
