@@ -225,6 +225,37 @@ def test_fingerprints_follow_edits(docs, none):
     assert edit_fingerprints.fingerprint_documents(none).count() == 0
 
 
+def test_edit_distance():
+    rnd = random.Random(4)
+    for _ in range(200):
+        a, b = ("".join(rnd.choices("abé", k=rnd.randrange(12))) for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        assert edit_fingerprints.edit_distance(a, b) == row[-1]
+
+
+def test_edited_copies_share_a_class_wherever_they_stand(spark, docs):
+    # Made-up texts, each with a copy that has three other words, far from it by doc_id.
+    rows = []
+    for k in range(60):
+        words = _words(1000 + k, 250)
+        edited = list(words)
+        for place in random.Random(k).sample(range(250), 3):
+            edited[place] = "changed"
+        rows += [(k, " ".join(words)), (1000 + 7 * k % 60, " ".join(edited))]
+    got = {r.doc_id: r.class_id for r in edit_fingerprints.fingerprint_documents(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[k] == k for k in range(60))
+    assert sum(got[1000 + 7 * k % 60] == k for k in range(60)) >= 58
+    odd = collections.defaultdict(set)
+    for r in edit_fingerprints.fingerprint_documents(docs).collect():
+        odd[r.doc_id].add(r.class_id)
+    assert odd[1] == odd[2] == odd[3] == odd[None] == {1} and odd[6] == odd[7] == {6} and odd[4] == {4}
+
+
 def _labelled(spark, bad):
     rows = [(k, " ".join([*_words(k, 60), *([bad] if k % 3 == 0 else [])]), k % 3 == 0) for k in range(900)]
     docs = spark.createDataFrame([x[:2] for x in rows] + [(None, None), (9999, "")], "doc_id long, text string")
