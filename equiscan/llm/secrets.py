@@ -6,13 +6,15 @@ them, each long token of letters and digits goes through a battery of tests
 under the encoding it seems to have: a chi-squared test of whether its
 characters are spread evenly over the alphabet, a runs test and a serial
 correlation test. Ordinary identifiers change between kinds of characters
-seldom, which gives each token a probability, smaller for longer ones, of
-looking so mixed by chance; the false-discovery rate is controlled over all
-tokens of the corpus.
+seldom, use common letters and alternate between vowels and consonants. How
+much likelier a token is as a random string of its encoding bounds the
+probability that an ordinary identifier looks so by chance; the false-discovery
+rate is controlled over all tokens of the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,6 +35,14 @@ MAX_EVIDENCE = 4000
 WITHIN = 3.5
 #: The most often that the characters of an ordinary identifier change their kind from one to the next.
 USUAL_CHANGES = 0.2
+#: How often letters occur in ordinary words, in thousandths; rare ones are rounded up for names and abbreviations.
+LETTER_SHARES = dict(zip("abcdefghijklmnopqrstuvwxyz", (
+    80, 16, 32, 40, 120, 22, 20, 45, 70, 10, 12, 42, 27, 68, 73, 24, 10, 62, 63, 85, 32, 12, 18, 10, 18, 10), strict=True))
+VOWELS = "aeiouy"
+#: How often a vowel follows a vowel, a consonant, and anything else.
+VOWEL_AFTER = (0.22, 0.55, 0.35)
+#: Encodings that _encoding_size tells apart, with both cases of those that have one.
+ENCODINGS = 7
 PLACEHOLDER = "[secret]"
 
 #: Spans sort by start and then by kind in the order of the patterns; random strings come last.
@@ -74,6 +84,31 @@ def _encoding_size(token: Column) -> Column:
             .when(token.rlike(r"^([a-z0-9]+|[A-Z0-9]+)$"), 36).when(token.rlike(r"^[A-Za-z0-9]+$"), 62).otherwise(64))
 
 
+def _identifier_costs() -> str:
+    """Minus the log probability of each character after each other one in an ordinary identifier, joined by commas.
+
+    Row by row for the codes of the character before. A change of kind is taken to have one kind to go to.
+    """
+    def kind(x: str) -> int:
+        return 0 if x.isdigit() else 1 if x.islower() else 2 if x.isupper() else 3
+
+    def cost(before: str, x: str) -> float:
+        share = 1 - USUAL_CHANGES if kind(before) == kind(x) else USUAL_CHANGES
+        if not x.isalpha():
+            return -math.log(share / (10 if x.isdigit() else 3))
+        vowel = VOWEL_AFTER[2 if not before.isalpha() else 0 if before.lower() in VOWELS else 1]
+        alike = sum(n for y, n in LETTER_SHARES.items() if (y in VOWELS) == (x.lower() in VOWELS))
+        return -math.log(share * (vowel if x.lower() in VOWELS else 1 - vowel) * LETTER_SHARES[x.lower()] / alike)
+
+    # One character stands for each group that has the same row: digits, vowels and consonants of either case, others.
+    return ",".join(f"{cost(before, chr(code)):.4f}" for before in "0abAB_" for code in range(128))
+
+
+_COSTS = _identifier_costs()
+_ROWS = ",".join(str("0abAB_".index("0" if x.isdigit() else "_" if not x.isalpha() else ("a" if x.lower() in VOWELS else "b")
+                                    if x.islower() else ("A" if x.lower() in VOWELS else "B"))) for x in map(chr, range(128)))
+
+
 def _battery(token: Column) -> Column:
     """Whether a token passes for random, and how likely an ordinary identifier is to look as mixed."""
     letters = F.split(F.regexp_replace(token, "=+$", ""), "")
@@ -107,10 +142,13 @@ def _battery(token: Column) -> Column:
         spread + 1e-9)
 
     passes = (F.abs(uniformity) < WITHIN) & (F.abs(runs) < WITHIN) & (F.abs(serial) < WITHIN)
-    usual = (n - 1) * USUAL_CHANGES
-    z = (changes - 0.5 - usual) / F.sqrt(usual * (1 - USUAL_CHANGES))
-    # The upper tail of the normal distribution, as a power of ten; this bound is close for z over 1.
-    tail = F.when(z < 1, 0.0).otherwise((z * z / 2 + F.log(z * 2.5066)) / 2.302585)
+    costs, rows = F.split(F.lit(_COSTS), ",").cast("array<double>"), F.split(F.lit(_ROWS), ",").cast("array<int>")
+    ordinary = F.aggregate(neighbours, F.lit(0.0), lambda a, x: a + F.get(
+        costs, F.get(rows, x["a"].cast("int")) * 128 + x["b"].cast("int")))
+    # With both cases a change has two kinds to go to. By Markov's inequality, an ordinary identifier is a
+    # random string so many times likelier with at most the inverse probability, for each encoding.
+    ordinary = ordinary + F.when(size >= 62, changes * math.log(2)).otherwise(0.0)
+    tail = F.greatest((ordinary - (n - 1) * F.log(size) - math.log(ENCODINGS)) / math.log(10), F.lit(0.0))
     return F.when(passes, F.least(F.floor(tail * 20), F.lit(MAX_EVIDENCE)).cast("int")).otherwise(0)
 
 

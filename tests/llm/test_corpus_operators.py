@@ -191,6 +191,18 @@ def test_random_strings_are_told_from_identifiers(spark):
     assert sum(k < 100 for k in found) >= 97 and sum(k >= 100 for k in found) <= 3
 
 
+def test_random_strings_are_found_in_every_encoding(spark):
+    # Made-up keys of 32 characters, each among ordinary words.
+    upper, lower, digits = string.ascii_uppercase, string.ascii_lowercase, string.digits
+    encodings = ["0123456789ABCDEF", upper + "234567", lower + digits, upper + digits, upper + lower + digits,
+                 upper + lower + digits + "+/"]
+    rnd = random.Random(6)
+    rows = [(1000 * k + i, f"use {''.join(rnd.choices(x, k=32))} here") for k, x in enumerate(encodings) for i in range(300)]
+    found = collections.Counter(r.doc_id // 1000 for r in secrets.find_secrets(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.spans)
+    assert all(found[k] >= 0.85 * 300 for k in range(len(encodings))), found
+
+
 def test_archives_are_an_exact_round_trip(spark, scratch, monkeypatch):
     monkeypatch.setattr(warc, "CHUNK_BYTES", 1000)
     pages = [(3, "u", "same"), (1, None, "same"), (2, "http://x/ y", "é" * 5000), (4, "u", None), (5, "u", ""), (None, "u", "same")]
