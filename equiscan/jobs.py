@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiscan import session
-from equiscan.operators import bars, coverage, filings, pages, quotes, report, requests, screening
-from equiscan.operators import snapshots, summaries
+from equiscan.operators import backtest, bars, coverage, filings, pages, price_series, quotes, report, requests
+from equiscan.operators import screening, snapshots, summaries
 from equiscan.plans import refresh
 from equiscan.plans.feeds import Feeds, fetch_snapshots
 from equiscan.plans.store import Store
@@ -256,6 +256,26 @@ def price_returns(spark, root) -> DataFrame:
     return bars.price_returns(_price_store(spark, root))
 
 
+@job
+def market_movers(spark, root) -> DataFrame:
+    return price_series.market_movers(_price_store(spark, root))
+
+
+@job
+def price_risk(spark, root, period: str = "1y", as_of=None) -> DataFrame:
+    return price_series.price_risk(_price_store(spark, root), period, as_of)
+
+
+@job
+def price_gaps(spark, root) -> DataFrame:
+    return price_series.price_gaps(_price_store(spark, root))
+
+
+@job
+def band_backtest(spark, root, period: str = "1mo") -> DataFrame:
+    return backtest.band_backtest(fetch_snapshots(Feeds.read(spark, root)), _price_store(spark, root), period)
+
+
 # ---- requests
 
 @job

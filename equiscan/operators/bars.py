@@ -207,6 +207,14 @@ def period_days(period: str) -> int:
     return PERIODS[period]
 
 
+def latest_date(history: DataFrame):
+    """The latest bar's date; of a stored history with its ``month`` column only the last folder is read for it."""
+    if "month" in history.columns:
+        month = history.agg(F.max("month")).first()[0]
+        history = history.filter(F.col("month") == F.lit(month))
+    return history.agg(F.max("date")).first()[0]
+
+
 def _with_as_of(rows: DataFrame, as_of, history: DataFrame | None = None) -> DataFrame:
     """``rows`` with the window's end date: given, or the latest date of ``history`` (by default of ``rows``).
 
@@ -214,7 +222,7 @@ def _with_as_of(rows: DataFrame, as_of, history: DataFrame | None = None) -> Dat
     start reaches the scan and old files are skipped.
     """
     if as_of is None:
-        as_of = (rows if history is None else history).agg(F.max("date")).first()[0]
+        as_of = latest_date(rows if history is None else history)
     return rows.withColumn("as_of", F.lit(as_of).cast("date"))
 
 
@@ -226,6 +234,11 @@ def _since(rows: DataFrame, days: int) -> DataFrame:
     return rows.filter(F.col("date") >= start)
 
 
+def in_period(history: DataFrame, period: str, as_of=None) -> DataFrame:
+    """All bars on or after ``as_of`` (by default the latest bar's date) minus the period."""
+    return _since(_with_as_of(history, as_of), period_days(period))
+
+
 def price_window(history: DataFrame, tickers, period: str = "1y", as_of=None) -> DataFrame:
     """Bars of the requested tickers on or after ``as_of`` minus the period, oldest first.
 
@@ -251,8 +264,7 @@ def _trend(in_window: Column) -> list[Column]:
 
 def period_trend(history: DataFrame, period: str = "1y", as_of=None) -> DataFrame:
     """Per ticker: first and last close in the window, bar count and whether it ended up."""
-    days = period_days(period)
-    rows = _since(_with_as_of(history, as_of), days)
+    rows = in_period(history, period, as_of)
     first, last, n = _trend(F.lit(True))
     return rows.groupBy("ticker").agg(first.alias("first_close"), last.alias("last_close"),
                                       n.alias("bars")) \

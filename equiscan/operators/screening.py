@@ -111,10 +111,10 @@ def _band(c: Column, hi: float, lo: float, high_good: bool = True) -> Column:
             .otherwise("negative"))
 
 
-def rate_metrics(stocks: DataFrame) -> DataFrame:
-    """Threshold bands of EV/EBITDA, ROE and debt-to-equity (a high EV/EBITDA bands positive)."""
+def rate_metrics(stocks: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Threshold bands of EV/EBITDA, ROE and debt-to-equity (a high EV/EBITDA bands positive), plus ``keep`` columns."""
     return stocks.select(
-        "ticker",
+        "ticker", *keep,
         _band(F.col("ev_ebitda"), 20, 5).alias("ev_ebitda_band"),
         _band(F.col("roe"), 20, 10).alias("roe_band"),
         _band(F.col("debt_to_equity"), 1.5, 0.5, high_good=False).alias("debt_to_equity_band"))
