@@ -477,6 +477,11 @@ def sector_pe_quantiles_approx(spark, root) -> DataFrame:
     return summaries.sector_pe_quantiles_approx(_stocks(spark, root))
 
 
+@job
+def sector_valuation_bands(spark, root) -> DataFrame:
+    return summaries.sector_valuation_bands(_stocks(spark, root))
+
+
 # ---- streaming (run to completion over the landed files with an available-now trigger)
 
 def _stream_state(spark) -> st.StreamState:

@@ -6,6 +6,8 @@ grouped ones are bounded by the number of sectors.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,7 +102,71 @@ def sector_pe_quantiles_approx(stocks: DataFrame, accuracy: int = 10000) -> Data
                     F.when(F.col("n") > 0, F.col("q")[2]).alias("p75"))
 
 
+QUARTILES = [0.25, 0.5, 0.75]
+# The approximate quantiles miss their rank by at most one part in this many.
+SKETCH_ACCURACY = 10000
+
+
+def _ranked_pe() -> Column:
+    """P/E as a value that the sketch can order: NaN above infinity, both moved one step down."""
+    pe = F.col("pe_ratio")
+    return (F.when(F.isnan(pe), float("inf")).when(pe == float("inf"), sys.float_info.max).otherwise(pe))
+
+
+def _unranked(value: Column) -> Column:
+    return (F.when(value == float("inf"), float("nan")).when(value == sys.float_info.max, float("inf"))
+            .otherwise(value))
+
+
+def sector_valuation_bands(stocks: DataFrame) -> DataFrame:
+    """Exact P/E quartiles per sector beside approximate ones, and how many ranks these are off.
+
+    The exact value at rank ceil(q * n) is found without sorting a sector: a
+    sketch gives the quartiles and, around each, two bounds that are sure to
+    enclose it. Values below the lower bound are only counted, those above the
+    upper one are left out, and only the few between them are put in order. So
+    a sector that holds most rows is spread over all tasks.
+    """
+    rows = stocks.filter("sector IS NOT NULL").select("sector", _ranked_pe().alias("pe"))
+    margin = 5 / SKETCH_ACCURACY
+    asked = [p for q in QUARTILES for p in (q, q - margin, q + margin)]
+    sketch = rows.groupBy("sector").agg(F.count("pe").alias("n"), F.percentile_approx("pe", asked, SKETCH_ACCURACY).alias("p"))
+    targets = sketch.select("sector", "n", F.posexplode_outer(F.when(F.col("n") > 0, F.array(*[
+        F.struct(F.ceil(F.col("n") * q).alias("rank"), F.col("p")[3 * i].alias("approx"),
+                 F.col("p")[3 * i + 1].alias("low"), F.col("p")[3 * i + 2].alias("high"))
+        for i, q in enumerate(QUARTILES)]))).alias("quartile", "t")).select("sector", "n", "quartile", "t.*")
+
+    near = rows.filter("pe IS NOT NULL").join(targets, "sector").filter("pe <= high")
+    # Null stands for everything below the lower bound and is sorted first.
+    counts = near.groupBy("sector", "quartile", "rank", "approx", F.when(F.col("pe") >= F.col("low"), F.col("pe")).alias("pe")) \
+        .agg(F.count("*").alias("count"))
+    upwards = Window.partitionBy("sector", "quartile").orderBy(F.asc_nulls_first("pe"))
+    ranked = counts.withColumn("last", F.sum("count").over(upwards)).withColumn("first", F.col("last") - F.col("count") + 1)
+    off = F.greatest(F.col("first") - F.col("rank"), F.col("rank") - F.col("last"), F.lit(0))
+    exact = ranked.groupBy("sector", "quartile").agg(
+        F.min(F.when(F.col("last") >= F.col("rank"), F.col("pe"))).alias("exact"),
+        F.min(F.when(F.col("pe") == F.col("approx"), off)).alias("off"))
+
+    def pick(name: str, i: int) -> Column:
+        return _unranked(F.max(F.when(F.col("quartile") == i, F.col(name))))
+
+    return targets.join(exact, ["sector", "quartile"], "left").groupBy("sector", "n").agg(
+        *[pick("exact", i).alias(f"p{round(q * 100)}") for i, q in enumerate(QUARTILES)],
+        *[pick("approx", i).alias(f"approx_p{round(q * 100)}") for i, q in enumerate(QUARTILES)],
+        F.try_divide(F.max("off"), F.max("n")).alias("rank_error"))
+
+
 # Reference SQL (DuckDB dialect) over the stored snapshot table, used to test the jobs above.
+SECTOR_PE_QUARTILES_SQL = """
+WITH r AS (
+  SELECT sector, pe_ratio, row_number() OVER (PARTITION BY sector ORDER BY pe_ratio NULLS LAST) AS rank,
+         count(pe_ratio) OVER (PARTITION BY sector) AS n
+  FROM stock_snapshots WHERE sector IS NOT NULL)
+SELECT sector, any_value(n) AS n, max(pe_ratio) FILTER (rank = ceil(0.25 * n)) AS p25,
+       max(pe_ratio) FILTER (rank = ceil(0.5 * n)) AS p50, max(pe_ratio) FILTER (rank = ceil(0.75 * n)) AS p75
+FROM r GROUP BY sector
+"""
+
 MARKET_SUMMARY_SQL = """
 SELECT count(*) AS total_companies,
        count(DISTINCT sector) AS sectors_covered,
