@@ -165,6 +165,20 @@ def field_coverage(spark, root) -> DataFrame:
     return pages.field_coverage(pages.derive_valuation(_parsed_pages(spark, root)))
 
 
+@job
+def fundamentals_history(spark, root) -> DataFrame:
+    """The stored yearly figures of every company with a landed page."""
+    yearly = pages.fundamentals_by_year(_parsed_pages(spark, root))
+    return _new_store(spark, root, "store").merge_period_history("fundamentals_history", yearly)
+
+
+@job
+def ownership_history(spark, root) -> DataFrame:
+    """The stored holdings of every company with a landed shareholding filing."""
+    quarterly = filings.ownership_by_quarter(_t(spark, root, "raw_shareholding"))
+    return _new_store(spark, root, "store").merge_period_history("ownership_history", quarterly)
+
+
 @job
 def merge_sources(spark, root) -> DataFrame:
     return fetch_snapshots(Feeds.read(spark, root))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from equiscan.functions.cache import cached
 from equiscan.functions.numbers import PLAIN_DECIMAL, r2, strip_space
+from equiscan.functions.text import to_ticker
 from equiscan.operators.html_parse import page_figures
-from equiscan.schemas import PAGE_FIELDS
+from equiscan.schemas import FUNDAMENTALS_HISTORY, PAGE_FIELDS
 from equiscan.session import ship_package
 
 VIEW_PRIORITY = {"consolidated": 0, "standalone": 1}
@@ -214,6 +215,71 @@ def _valuation_stages(keep: tuple) -> tuple[list, list, list]:
     return ratio_cols, raw_cols, final_cols
 
 
+# Columns of the yearly figures: (output, section, row label).
+YEARLY_ROWS = [
+    ("sales", "profit-loss", "Sales+"), ("revenue", "profit-loss", "Revenue+"),
+    ("net_profit", "profit-loss", "Net Profit+"), ("ebitda", "profit-loss", "Operating Profit"),
+    ("eps", "profit-loss", "EPS in Rs"), ("opm", "profit-loss", "OPM %"),
+    ("borrowings_plus", "balance-sheet", "Borrowings+"), ("borrowings", "balance-sheet", "Borrowings"),
+    ("equity_capital", "balance-sheet", "Equity Capital"), ("reserves", "balance-sheet", "Reserves"),
+]
+# A column heading that names a fiscal year, e.g. "Mar 2025".
+FISCAL_YEAR = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{4}$"
+
+
+def fundamentals_by_year(parsed: DataFrame) -> DataFrame:
+    """One ``fundamentals_history`` row per ticker and fiscal year, with the ``fetched_at`` it is from.
+
+    Both statements carry a row without a label that holds the column headings.
+    A figure is the cell of its row under the year's heading. The whole row comes
+    from the latest page that names the year; of repeated headings the right-most
+    one counts.
+    """
+    df = _items(parsed)
+    for cols in _yearly_stages():
+        df = df.select(*cols)
+    latest = df.filter("fiscal_year IS NOT NULL").groupBy("ticker", "fiscal_year").agg(
+        F.max_by(F.struct(*[c for c in df.columns if c not in ("ticker", "fiscal_year", "column")]),
+                 F.struct("fetched_at", "column")).alias("y"))
+    return latest.select("ticker", "fiscal_year", *[
+        F.col(f"y.{c}") for c in [*FUNDAMENTALS_HISTORY.names[2:], "fetched_at"]])
+
+
+@cached
+def _yearly_stages() -> list[list]:
+    def cells(section: str, label: str) -> Column:
+        found = F.filter("statement_items", lambda x: (x["section"] == section) & (x["label"] == label))
+        return F.try_element_at(found, F.lit(-1))["cells"]
+
+    names = [name for name, _, _ in YEARLY_ROWS]
+    rows = ["symbol", "fetched_at", cells("profit-loss", "").alias("headings"), cells("balance-sheet", "").alias("dates"),
+            *[cells(section, label).alias(name) for name, section, label in YEARLY_ROWS]]
+    years = ["symbol", "fetched_at", "dates", *names, F.posexplode("headings").alias("column", "fiscal_year")]
+    # The same heading in the other statement, again the right-most one; its cells start at 1.
+    from_right = F.array_position(F.reverse("dates"), F.col("fiscal_year"))
+    place = {"profit-loss": F.col("column") + 1,
+             "balance-sheet": F.when(from_right > 0, F.size("dates") - from_right + 1).cast("int")}
+    at_year = [to_ticker(F.col("symbol")).alias("ticker"), "fetched_at", "column",
+               F.when(F.col("fiscal_year").rlike(FISCAL_YEAR), F.col("fiscal_year")).alias("fiscal_year"),
+               *[F.try_element_at(F.col(name), place[section]).alias(name) for name, section, _ in YEARLY_ROWS]]
+
+    def either(first: str, second: str) -> Column:
+        blank = F.coalesce(_clean_cell(F.col(first)).isin(*EMPTY_MARKS), F.lit(True))
+        return F.when(blank, F.col(second)).otherwise(F.col(first))
+
+    texts = {"revenue": either("sales", "revenue"), "borrowings": either("borrowings_plus", "borrowings")}
+    kept = ["revenue", "net_profit", "ebitda", "eps", "opm", "borrowings", "equity_capital", "reserves"]
+    values = ["ticker", "fetched_at", "column", "fiscal_year",
+              *[_cell_value(texts.get(name, F.col(name))).alias(name) for name in kept]]
+    equity = F.col("equity_capital") + F.col("reserves")
+    unknown = F.lit(None).cast("double")
+    final = ["ticker", "fetched_at", "column", "fiscal_year", "revenue", "net_profit", "ebitda", "eps",
+             unknown.alias("roe"), unknown.alias("roce"),
+             r2(F.when(equity > 0, F.col("borrowings") / equity)).alias("debt_to_equity"), "opm",
+             r2(F.when(F.col("revenue") != 0, F.col("net_profit") / F.col("revenue") * 100)).alias("npm")]
+    return [rows, years, at_year, values, final]
+
+
 def field_coverage(valuation: DataFrame) -> DataFrame:
     """Names of the page fields found and missing for each page, in field order."""
     flags = F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).isNotNull().alias("found"))

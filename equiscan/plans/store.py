@@ -3,6 +3,7 @@
 Layout under the store root::
 
     stocks/v00000001/ ...           one folder per version; the highest committed one is current
+    ownership_history/, fundamentals_history/   versions likewise
     price_history/month=YYYY-MM-01/  appended files, partitioned by month of the bar
     quarantine/<name>/               rejected rows, appended with the run time
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equiscan import schemas
+from equiscan.session import new_run_dir
 from equiscan.sources.tables import empty, path_exists
 
 _VERSION_PREFIX = "v"
@@ -61,30 +63,37 @@ class Store:
         if name not in schemas.STORE_TABLES:
             raise ValueError(f"unknown stored table {name!r}; expected one of "
                              f"{', '.join(schemas.STORE_TABLES)}")
-        schema = schemas.STORE_TABLES[name]
         if name == "stocks":
             return self.stocks()
         if name == "price_history":
             return self.price_history()
-        return self._read_plain(name, schema)
+        return self.period_history(name)
+
+    def _current_version(self, name: str, schema: T.StructType) -> DataFrame | None:
+        """The current version of a table, or None before the first is written."""
+        versions = self._versions(name)
+        if not versions:
+            return None
+        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{_VERSION_PREFIX}{versions[-1]:08d}")
 
-    def _read_plain(self, name: str, schema) -> DataFrame:
-        path = self.path(name)
-        if path_exists(self.spark, path):
-            return self.spark.read.schema(schema).parquet(path)
-        return empty(self.spark, schema)
+    def _write_version(self, name: str, rows: DataFrame) -> None:
+        version = max(self._versions(name), default=0) + 1
+        rows.write.mode("errorifexists").parquet(f"{self.path(name)}/{_VERSION_PREFIX}{version:08d}")
 
     def stocks(self) -> DataFrame:
-        versions = self._versions("stocks")
         read_schema = schemas.LANDED["stock_snapshots"]
-        if versions:
-            path = f"{self.path('stocks')}/{_VERSION_PREFIX}{versions[-1]:08d}"
-            df = self.spark.read.schema(read_schema).parquet(path)
-        elif self.stocks_seed and path_exists(self.spark, self.stocks_seed):
+        df = self._current_version("stocks", read_schema)
+        if df is None and self.stocks_seed and path_exists(self.spark, self.stocks_seed):
             df = self.spark.read.schema(read_schema).parquet(self.stocks_seed)
-        else:
-            return empty(self.spark, schemas.STOCKS)
-        return df.select(*schemas.STOCK_NAMES)
+        return empty(self.spark, schemas.STOCKS) if df is None else df.select(*schemas.STOCK_NAMES)
+
+    def period_history(self, name: str, with_fetch: bool = False) -> DataFrame:
+        """A table with one row per ticker and period; ``with_fetch`` adds the fetch that each row is from."""
+        schema = schemas.STORE_TABLES[name]
+        if with_fetch:
+            schema = T.StructType([*schema.fields, T.StructField("fetched_at", T.TimestampNTZType())])
+        df = self._current_version(name, schema)
+        return empty(self.spark, schema) if df is None else df
 
     def price_history(self, with_month: bool = False) -> DataFrame:
         """The stored bars; ``with_month`` keeps the folder column, by which date windows skip old months."""
@@ -98,12 +107,29 @@ class Store:
     # ---- writes
     def write_stocks(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the next version of stocks and return the new current table."""
-        versions = self._versions("stocks")
-        nxt = (versions[-1] + 1) if versions else 1
-        path = f"{self.path('stocks')}/{_VERSION_PREFIX}{nxt:08d}"
-        rows.select(*schemas.STOCK_NAMES).write.mode("errorifexists").parquet(path)
+        self._write_version("stocks", rows.select(*schemas.STOCK_NAMES))
         return self.stocks()
 
+    def merge_period_history(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows (with their ``fetched_at``) to a table with one row per ticker and period.
+
+        A stored row is replaced only by one of a later fetch, so the order in
+        which fetches arrive does not matter. When nothing is newer, no version
+        is written.
+        """
+        keys = schemas.STORE_TABLES[name].names[:2]
+        # Kept first, because the rows are needed twice and the stored table is read meanwhile.
+        path = new_run_dir(self.spark, name)
+        rows.write.parquet(path)
+        rows = self.spark.read.schema(rows.schema).parquet(path)
+        stored = self.period_history(name, with_fetch=True)
+        newer = rows.join(stored.select(*keys, F.col("fetched_at").alias("had")), keys, "left") \
+            .filter("had IS NULL OR fetched_at > had").drop("had")
+        if not newer.isEmpty():
+            kept = stored.join(newer.select(*keys), keys, "left_anti")
+            self._write_version(name, kept.unionByName(newer))
+        return self.period_history(name)
+
     def append_price_history(self, bars: DataFrame) -> None:
         """Append bar rows, clustered by month and sorted by (ticker, date) inside each file."""
         out = bars.select(*schemas.PRICE_NAMES).withColumn("month", F.trunc("date", "month"))
