@@ -16,7 +16,7 @@ from equiscan.functions.cache import cached
 from equiscan.functions.dates import bar_date, iso_day
 from equiscan.functions.numbers import finite, r2
 from equiscan.functions.text import to_ticker
-from equiscan.operators.fetches import distinct_fetches, json_array_text
+from equiscan.operators.fetches import distinct_fetches, json_array_text, whole_json_array
 
 WINDOW_DAYS = 365
 
@@ -35,6 +35,8 @@ PERIODS = {"1mo": 31, "3mo": 92, "6mo": 183, "1y": 366}
 
 # A number as sent: plain decimal, or a JSON number with an exponent.
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Text such as "1e5" is no number, but would look like one once its quotes are gone.
+_EXPONENT_TEXT = r':\s*"([+-]?[0-9.]+[eE][+-]?[0-9]+)"'
 
 BAR_ELEMENT = ("array<struct<pos:int,date:date,open_price:double,high_price:double,"
                "low_price:double,close_price:double,volume:bigint,ok:boolean,in_window:boolean>>")
@@ -66,10 +68,10 @@ def parse_bars(raw_bars: DataFrame, with_keys: bool = False) -> DataFrame:
 @cached
 def _bar_stages(with_keys: bool) -> list[list]:
     # An array that also holds something else than objects is read element by element.
-    one_by_one = F.transform(F.from_json(F.col("payload"), "array<string>"),
-                             lambda x: F.from_json(x, "map<string,string>"))
+    payload = F.regexp_replace("payload", _EXPONENT_TEXT, r': "text $1"')
+    one_by_one = F.transform(whole_json_array(payload, "string"), lambda x: F.from_json(x, "map<string,string>"))
     items = F.when(json_array_text(F.col("payload")),
-                   F.coalesce(F.from_json(F.col("payload"), "array<map<string,string>>"), one_by_one))
+                   F.coalesce(whole_json_array(payload, "map<string,string>"), one_by_one))
     fetch_day = F.to_date(F.col("fetched_at"))
     prices = ["open_price", "high_price", "low_price", "close_price"]
 

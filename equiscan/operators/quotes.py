@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from equiscan.functions.cache import cached
 from equiscan.functions.numbers import is_numeric_type, r2, strip_space
 from equiscan.functions.text import to_ticker
-from equiscan.operators.fetches import distinct_fetches, json_object_text
+from equiscan.operators.fetches import distinct_fetches, json_object_text, whole_json
 
 # Text that reads as a number once white space at the ends is removed.
 _NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -88,7 +88,7 @@ _PLAIN_NUMBERS = ["day_high", "day_low", "fifty_two_week_high", "fifty_two_week_
 
 @cached
 def _quote_stages() -> tuple[list, list, list]:
-    parsed = ["symbol", "fetched_at", "payload", F.try_parse_json("payload").alias("v")]
+    parsed = ["symbol", "fetched_at", "payload", whole_json(F.col("payload")).alias("v")]
     fields = ["symbol", "fetched_at", "payload", "v",
               *[_at(F.col("v"), path).alias(name) for name, path in _PATHS]]
     pe, pe_bad = _ratio(F.col("pe_v"))

@@ -112,4 +112,5 @@ def write_report_csv(report: DataFrame, path: str) -> None:
 
 def read_report_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """The rows of a written report, each value as it was."""
-    return spark.read.options(**_CSV, multiLine=True).schema(schema).csv(path)
+    # Only a field without quotes is null; the mark for it must be a text that no field has.
+    return spark.read.options(**_CSV, multiLine=True, nullValue="\0").schema(schema).csv(path)

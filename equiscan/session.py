@@ -17,9 +17,11 @@ def configure(spark: SparkSession) -> SparkSession:
     """Settings every job relies on.
 
     * UTC session time (timestamps in the feeds carry no zone).
+    * Of a key repeated in a JSON object the last value counts.
     * Adaptive execution with skew-join splitting and partition coalescing.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
