@@ -55,7 +55,7 @@ def _vocabulary(name):
 def test_token_counts_are_the_library_s(docs, none):
     tokenizer = Tokenizer.from_file(_vocabulary("word_bpe_49k.json"))
     want = [(i, len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False).ids)) for i, t in TEXTS]
-    rows = token_counts.count_tokens(docs, _vocabulary("word_bpe_49k.json"), with_prefixes=True).collect()
+    rows = token_counts.count_tokens(docs, _vocabulary("word_bpe_49k.json")).collect()
     assert sorted((tuple(r[:3]) for r in rows), key=_key) == sorted(want, key=_key)
     long = next(r for r in rows if r.n_bytes > 20_000)
     text = next(t for _, t in TEXTS if t and len(t) > 20_000)
@@ -65,6 +65,28 @@ def test_token_counts_are_the_library_s(docs, none):
     assert token_counts.count_tokens(none, _vocabulary("word_bpe_49k.json")).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_prefix_counts_inside_texts_without_spaces(spark, name):
+    tokenizer = Tokenizer.from_file(_vocabulary(name))
+    lines = "\n".join(_words(9, 4000))
+    texts = [lines, "中文文本没有空格" * 900, "x" * 150 + " end", "a " + "ab1" * 60 + " b", "", " ", "é" * 3000]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for r in token_counts.count_tokens(frame, _vocabulary(name)).withColumn("fit", token_counts.chars_within(2048)).collect():
+        text = texts[r.doc_id]
+        whole = tokenizer.encode(text, add_special_tokens=False)
+        assert r.n_tokens == len(whole.ids) == r.prefix_tokens[-1] and r.prefix_chars[-1] == len(text)
+        assert r.over_limit == (len(whole.ids) > 2048) and r.fit == r.fit_chars
+        assert sorted(r.prefix_chars) == r.prefix_chars and sorted(r.prefix_tokens) == r.prefix_tokens
+        # What fits is all that the library's own cut of the token list covers, but for part of a word or letter.
+        covered = whole.offsets[2047][1] if r.over_limit else len(text)
+        assert covered - 101 <= r.fit_chars <= covered
+        if r.over_limit:
+            ends = dict(zip(r.prefix_chars, r.prefix_tokens, strict=True))
+            for n in range(200, len(whole.ids), 977):
+                end = whole.offsets[n][1]
+                assert end not in ends or ends[end] == sum(b <= end for _, b in whole.offsets)
+
+
 def test_packing_is_an_exact_round_trip(docs, none):
     tokenizer = Tokenizer.from_file(_vocabulary("byte_bpe_50k.json"))
     rows = packing.pack_documents(docs.coalesce(1), _vocabulary("byte_bpe_50k.json")).collect()
