@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equiscan.llm.bloom import with_possible
 from equiscan.llm.tables import read_table
 from equiscan.session import new_run_dir
 
@@ -33,11 +34,6 @@ SITE_RULES = (Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"),
 #: Query parameters that say where a reader came from, not what the page is.
 TRACKING = r"^(utm_[^=]*|gclid|fbclid)(=|$)"
 
-BITS_PER_URL = 12
-#: 64 bytes each: 16 MB in each executor. Longer lists fill the blocks more, so more URLs go on to the join.
-MAX_BLOCKS = 1 << 18
-WORDS = [f"bits{i}" for i in range(8)]
-
 
 def host_of(url: Column) -> Column:
     """What stands between the first ``://`` and the path, query or fragment; empty if there is none."""
@@ -74,23 +70,6 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def _block(url: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(blocks)).cast("int")
-
-
-def _bits(url: Column) -> list[Column]:
-    """One bit for each of the eight words of a URL's block, from six bits of a second hash each."""
-    second = F.xxhash64(url, F.lit("bits"))
-    return [F.call_function("shiftleft", F.lit(1).cast("long"),
-                            F.shiftrightunsigned(second, 6 * i).bitwiseAND(63).cast("int")) for i in range(len(WORDS))]
-
-
-def bloom_filter(urls: DataFrame, blocks: int) -> DataFrame:
-    """A blocked Bloom filter of the column ``url``: block and its eight words of 64 bits."""
-    words = [F.bit_or(bit).alias(word) for word, bit in zip(WORDS, _bits(F.col("url")), strict=True)]
-    return urls.groupBy(_block(F.col("url"), blocks).alias("block")).agg(*words)
-
-
 def _write(rows: DataFrame) -> DataFrame:
     path = new_run_dir(rows.sparkSession, "urls")
     rows.write.parquet(path)
@@ -110,7 +89,6 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = SITE
     may hold nulls, which match nothing, and repeated URLs.
     """
     urls = _write(listed.select(canonical_url(F.col("url")).alias("url")).filter("url IS NOT NULL").distinct())
-    blocks = min(max(urls.count() * BITS_PER_URL // 512, 1), MAX_BLOCKS)
 
     url = F.col("url")
     read = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"),
@@ -118,16 +96,10 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = SITE
     read = read.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
     ruled = read.filter("fit IS NOT NULL").select("page_id", "host", "path", "fit.rule", "fit.verdict")
 
-    # At most MAX_BLOCKS rows.
-    probed = (read.filter("fit IS NULL").withColumn("block", _block(url, blocks))
-              .join(F.broadcast(bloom_filter(urls, blocks)), "block", "left"))
-    possible = F.lit(True)
-    for word, bit in zip(WORDS, _bits(url), strict=True):
-        possible = possible & (F.col(word).bitwiseAND(bit) != 0)
-    possible = F.coalesce(possible & url.isNotNull(), F.lit(False))
+    probed = with_possible(read.filter("fit IS NULL"), "url", urls, urls.count())
     columns = ["page_id", "host", "path", F.lit(None).cast("string").alias("rule")]
-    absent = probed.filter(~possible).select(*columns, F.lit("allow").alias("verdict"))
-    checked = (probed.filter(possible).select("page_id", "host", "path", "url")
+    absent = probed.filter("NOT possible").select(*columns, F.lit("allow").alias("verdict"))
+    checked = (probed.filter("possible").select("page_id", "host", "path", "url")
                .join(urls.withColumn("listed", F.lit(True)), "url", "left")
                .select(*columns, F.when(F.col("listed"), "block").otherwise("allow").alias("verdict")))
     return ruled.unionByName(absent).unionByName(checked)

@@ -5,7 +5,7 @@ import random
 import duckdb
 import pytest
 
-from equiscan.llm import url_filters
+from equiscan.llm import bloom, url_filters
 from equiscan.llm.url_filters import Rule
 
 PAGES = "page_id long, url string, block int, bits0 long, verdict string, listed string"
@@ -47,7 +47,7 @@ def test_the_longest_rule_wins_and_needs_its_path(spark):
 
 def test_the_filter_has_no_false_negatives_and_the_join_no_false_positives(spark, monkeypatch):
     # So few blocks that the filter lets most URLs pass.
-    monkeypatch.setattr(url_filters, "MAX_BLOCKS", 2)
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 2)
     rnd = random.Random(3)
     urls = [f"http://s{rnd.randrange(40)}.com/{rnd.randrange(100)}" for _ in range(2000)]
     listed = set(rnd.sample(urls, 300))
