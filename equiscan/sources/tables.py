@@ -31,6 +31,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below ``path`` whose write has been committed."""
+    if not path_exists(spark, path):
+        return []
+    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [x.getPath().getName() for x in fs.listStatus(top)
+            if x.isDirectory() and fs.exists(x.getPath().suffix("/_SUCCESS"))]
+
+
 def empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
