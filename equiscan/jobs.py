@@ -61,7 +61,7 @@ def _filled_store(spark, root) -> Store:
     store = _new_store(spark, root, "store", with_snapshots=False)
     store.append_price_history(_imported(spark, root))
     landed = bars.normalize_bars(_t(spark, root, "raw_bars"))
-    store.append_price_history(bars.unseen_bars(store.price_history(), landed))
+    store.append_price_history(refresh.unstored_bars(store, landed))
     return store
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from equiscan.functions.numbers import strip_space
 from equiscan import schemas
 from equiscan.functions.text import strip_suffix
+from equiscan.session import work_dir
 
 SORT_KEYS = ["market_cap", "pe_ratio", "roe", "roce", "current_price", "sales_growth_3yr",
              "profit_growth_3yr", "debt_to_equity", "ev_ebitda"]
@@ -71,13 +72,14 @@ def number_rows(df: DataFrame, order: list[Column]) -> DataFrame:
     inside each. A row's position is the number of rows in earlier partitions
     (a tiny per-partition count, broadcast back) plus its index inside its own
     partition, so no single task ever holds every row, as an unpartitioned
-    window would. The sorted rows are kept (in memory, or on disk when they
-    don't fit), so the counts and the rows come from one and the same layout.
+    window would. The sorted rows are kept in the checkpoint folder, so the
+    counts and the rows come from one and the same layout.
     """
+    work_dir(df.sparkSession)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     local = df.repartitionByRange(parts, *order).sortWithinPartitions(*order) \
         .withColumn("_part", F.spark_partition_id()) \
-        .withColumn("_index", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).persist()
+        .withColumn("_index", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).checkpoint()
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))

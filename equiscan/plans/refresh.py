@@ -15,6 +15,7 @@ from equiscan.operators import bars as bar_ops
 from equiscan.operators import coverage, requests, snapshots
 from equiscan.plans.feeds import Feeds, fetch_snapshots, latest_fetches, valid_fetch_bars, valid_quotes
 from equiscan.plans.store import Store
+from equiscan.session import new_run_dir
 
 
 def _scope(feeds: Feeds, symbols) -> Feeds:
@@ -27,15 +28,30 @@ def refresh_stocks(store: Store, feeds: Feeds, symbols=None) -> DataFrame:
     return store.write_stocks(snapshots.replace_rows(store.stocks(), updates))
 
 
+def unstored_bars(store: Store, landed: DataFrame) -> DataFrame:
+    """Of cleaned bars, the first landed one for each (ticker, date) that the store does not hold yet.
+
+    The landed bars are kept first. Their months, one number each, then limit
+    which folders of the stored history are searched for the same keys.
+    """
+    path = new_run_dir(store.spark, "landed_bars")
+    rows = bar_ops.first_landed(landed).withColumn("month", F.trunc("date", "month"))
+    rows.write.parquet(path)
+    rows = store.spark.read.schema(rows.schema).parquet(path)
+    months = [r.month for r in rows.select("month").distinct().collect()]
+    stored = store.price_history(with_month=True).filter(F.col("month").isin(months))
+    return rows.join(stored.select("ticker", "date"), ["ticker", "date"], "left_anti")
+
+
 def append_valid_bars(store: Store, feeds: Feeds, symbols=None) -> None:
     """Add bars of fetches with a valid quote for (ticker, date) keys not stored yet."""
-    new = bar_ops.unseen_bars(store.price_history(), valid_fetch_bars(_scope(feeds, symbols)))
-    store.append_price_history(new)
+    store.append_price_history(unstored_bars(store, valid_fetch_bars(_scope(feeds, symbols))))
 
 
 def refresh_symbols(store: Store, feeds: Feeds, symbols=None, with_history: bool = True) -> DataFrame:
     """Refresh snapshots (and bars) of ``symbols``: a DataFrame with ``symbol``, one symbol, or all."""
     scoped = _scope(feeds, symbols)
+    scoped = scoped if scoped.quotes is not None else scoped.with_quotes()
     if with_history:
         # Bars first: the stocks write must not be read back by the bar step.
         append_valid_bars(store, scoped)
@@ -47,7 +63,7 @@ def seed_store(store: Store, feeds: Feeds, universe: DataFrame) -> DataFrame:
 
     Also writes the load report (loaded count, total, failed symbols).
     """
-    scoped = feeds.for_symbols(universe)
+    scoped = feeds.for_symbols(universe).with_quotes()
     out = refresh_symbols(store, scoped)
     report = coverage.load_report(universe, valid_quotes(scoped))
     report.write.mode("overwrite").parquet(store.path("reports/load"))
@@ -66,7 +82,7 @@ def refresh_single_symbol(store: Store, feeds: Feeds, universe: DataFrame, symbo
 def backfill_missing(store: Store, feeds: Feeds, missing: DataFrame) -> DataFrame:
     """Add bars of every fetch (quote or not) for symbols with no stored bars at all."""
     landed = bar_ops.normalize_bars(feeds.for_symbols(missing).raw_bars)
-    store.append_price_history(bar_ops.unseen_bars(store.price_history(), landed))
+    store.append_price_history(unstored_bars(store, landed))
     return store.price_history()
 
 

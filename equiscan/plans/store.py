@@ -98,11 +98,9 @@ class Store:
     def price_history(self, with_month: bool = False) -> DataFrame:
         """The stored bars; ``with_month`` keeps the folder column, by which date windows skip old months."""
         path = self.path("price_history")
-        if not path_exists(self.spark, path):
-            return empty(self.spark, schemas.PRICE_HISTORY)
         schema = T.StructType([*schemas.PRICE_HISTORY.fields, T.StructField("month", T.DateType())])
-        return self.spark.read.schema(schema).parquet(path).select(
-            *schemas.PRICE_NAMES, *["month"] * with_month)
+        rows = self.spark.read.schema(schema).parquet(path) if path_exists(self.spark, path) else empty(self.spark, schema)
+        return rows.select(*schemas.PRICE_NAMES, *["month"] * with_month)
 
     # ---- writes
     def write_stocks(self, rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from equiscan import jobs
 from equiscan.operators import bars, screening
+from equiscan.plans import refresh
 from equiscan.plans.store import Store
 from equiscan.sources import read_landed
 
@@ -56,3 +57,17 @@ def test_price_windows_skip_the_folders_of_earlier_months(spark, sf001, scratch)
     for df in (bars.price_window(history, ["X.NS"], "1mo"), bars.period_trend(history, "1mo"),
                bars.trend_all_periods(history)):
         assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ >= \d", _plan(df))
+
+
+def test_appending_searches_only_the_months_of_the_new_bars(spark, sf001, scratch):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    store = Store(spark, f"{scratch}/appending")
+    imported = bars.import_bar_history(read_landed(spark, sf001, "bar_history"))
+    store.append_price_history(imported)
+    landed = bars.normalize_bars(read_landed(spark, sf001, "raw_bars"))
+    recent = refresh.unstored_bars(store, landed.filter("date >= DATE'2026-02-01' AND date < DATE'2026-04-01'"))
+    assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ IN \(2026-0[23]-01,2026-0[23]-01\)", _plan(recent))
+    want = bars.unseen_bars(imported, landed)
+    assert refresh.unstored_bars(store, landed).select("ticker", "date").exceptAll(want.select("ticker", "date")).isEmpty()
+    assert refresh.unstored_bars(store, landed).count() == want.count()
+    assert refresh.unstored_bars(store, landed.limit(0)).count() == 0

@@ -145,3 +145,10 @@ def test_jobs_pass_their_parameters_on(spark, sf001):
     first, second = stocks[1].ticker, stocks[0].ticker
     compared = jobs.compare_stocks(spark, sf001, f" {first.lower()}, {second},{first}").collect()
     assert {r.ticker for r in compared} == {first, second}
+
+
+def test_sorted_queries_leave_nothing_cached(spark, sf001):
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    rows = jobs.sort_stocks(spark, sf001).collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
