@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiscan.llm.components import connected_components
-from equiscan.llm.tables import map_batches, read_table, save_step
+from equiscan.llm.tables import free_name, map_batches, read_table, save_step
 from equiscan.llm.words import mix, string_bytes, text_slices, window_hashes, word_hashes, word_spans
 
 SHINGLE_WORDS = 5
@@ -177,8 +177,8 @@ def _links_of(table: pa.Table, bounds: list[int], likeness: Callable[[int, int],
 
 def likely_links(texts: DataFrame) -> DataFrame:
     """Links between texts that share a band and whose signatures agree about enough."""
-    # Three standard errors below the similarity that counts.
-    enough = _DARTS * (MIN_SIMILARITY - 3 * (MIN_SIMILARITY * (1 - MIN_SIMILARITY) / _DARTS) ** 0.5)
+    # Four standard errors below the similarity that counts: one pair in 20,000 at that similarity is lost here.
+    enough = _DARTS * (MIN_SIMILARITY - 4 * (MIN_SIMILARITY * (1 - MIN_SIMILARITY) / _DARTS) ** 0.5)
     rows = texts.select("node", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     met = rows.join(shared, "band").join(texts.select("node", "signature"), "node")
@@ -256,13 +256,13 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns, but one document of each class: the one with the smallest doc_id."""
+    names, kept_key, kept_id = docs.columns, free_name(docs, "kept_key"), free_name(docs, "kept_id")
     keepers = text_classes(_keyed(docs)).filter("keeper").select(
-        F.col("text_key").alias("kept_key"), F.col("keeper_id").alias("kept_id"))
+        F.col("text_key").alias(kept_key), F.col("keeper_id").alias(kept_id))
     key = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
-    names = docs.columns
-    return (docs.withColumn("kept_key", key).join(keepers, "kept_key")
-            .filter(F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id")))
-            .dropDuplicates(["kept_key"]).select(*names))
+    return (docs.withColumn(kept_key, key).join(keepers, kept_key)
+            .filter(F.col("doc_id").cast("long").eqNullSafe(F.col(kept_id)))
+            .dropDuplicates([kept_key]).select(*names))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

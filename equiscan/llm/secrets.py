@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from equiscan.llm.tables import read_table
+from equiscan.llm.tables import free_name, read_table
 
 #: Kind, pattern, group whose length counts, and that group's least length. Matches that are too short are dropped.
 PATTERNS = (
@@ -209,8 +209,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, where "[secret]" stands in text for each secret; overlapping ones become one."""
-    text, order = F.col("text"), docs.columns
+    """``docs`` with all its columns, where "[secret]" stands in text for each secret; overlapping ones become one.
+
+    Null texts stay null; an empty table gives an empty result.
+    """
+    text, order, found = F.col("text"), docs.columns, free_name(docs, "secret_spans")
     begun = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def step(done: Column, span: Column) -> Column:
@@ -220,10 +223,10 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
                 .otherwise(F.struct(span["end"].alias("at"), F.concat(done["text"], between, F.lit(PLACEHOLDER)).alias("text"))))
 
     spans = _all_spans(text, _pattern_spans(text), evidence_cutoff(docs))
-    clean = F.aggregate("secret_spans", begun, step,
+    clean = F.aggregate(found, begun, step,
                         lambda x: F.concat(x["text"], F.substring(text, x["at"] + 1, F.length(text))))
-    return (docs.withColumn("secret_spans", spans)
-            .withColumn("text", F.when(F.size("secret_spans") > 0, clean).otherwise(text)).select(*order))
+    return (docs.withColumn(found, spans)
+            .withColumn("text", F.when(F.size(found) > 0, clean).otherwise(text)).select(*order))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
