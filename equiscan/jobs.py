@@ -441,10 +441,14 @@ def screen_export(spark, root, sort_by: str = "market_cap", order: str = "desc",
 
 
 @job
-def compare_stocks(spark, root, tickers: str | None = None) -> DataFrame:
-    """``tickers``: a comma-separated list; without it, all tickers of the request log."""
+def compare_stocks(spark, root, tickers: str | None = None, metrics: str | None = None) -> DataFrame:
+    """``tickers``: a comma-separated list; without it, all tickers of the request log.
+
+    ``metrics``: a comma-separated list of columns; one that no snapshot has gives NULLs.
+    """
     wanted = _requested(spark, root) if tickers is None else screening.parse_ticker_list(spark, tickers)
-    return screening.compare_stocks(_stocks(spark, root), wanted)
+    chosen = None if metrics is None else [m.strip() for m in metrics.split(",")]
+    return screening.compare_stocks(_stocks(spark, root), wanted, chosen)
 
 
 @job

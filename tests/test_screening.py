@@ -152,3 +152,11 @@ def test_sorted_queries_leave_nothing_cached(spark, sf001):
     rows = jobs.sort_stocks(spark, sf001).collect()
     assert [r.position for r in rows] == list(range(1, len(rows) + 1))
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+
+
+def test_compare_takes_a_list_of_metrics(spark, sf001):
+    known = jobs.get_stock(spark, sf001).first()
+    rows = jobs.compare_stocks(spark, sf001, f" {known.ticker.lower()} ,NONE", "roe, no_such, sector").collect()
+    assert rows[0].asDict() == {"ticker": known.ticker, "position": 1, "found": True, "roe": known.roe, "no_such": None,
+                                "sector": known.sector}
+    assert tuple(rows[1]) == ("NONE", 2, False, None, None, None)
