@@ -48,6 +48,38 @@ PLACEHOLDER = "[secret]"
 #: Spans sort by start and then by kind in the order of the patterns; random strings come last.
 _KINDS = (*(x[0] for x in PATTERNS), "random")
 _SPAN = "struct<start:int,rank:int,end:int,match:string>"
+_RANDOM = len(PATTERNS)
+_CHUNK = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _chunks(items: Column) -> Column:
+    """An array cut into arrays of at most 256 items; one empty array for an empty one."""
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(_CHUNK)),
+                       lambda k: F.slice(items, k + 1, _CHUNK))
+
+
+def _scan(items: Column, begin: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Go through an array with a running state; ``step`` gives the next state and an item of type ``kind`` to return.
+
+    Appending copies an array, so results are gathered by chunks: the time stays
+    almost in proportion to the number of items.
+    """
+    def within(done: Column, item: Column) -> Column:
+        state, out = step(done["state"], item)
+        return F.struct(state.alias("state"), F.concat(done["out"], F.array(out)).alias("out"))
+
+    def over(done: Column, chunk: Column) -> Column:
+        start = F.struct(done["state"].alias("state"), F.array().cast(f"array<{kind}>").alias("out"))
+        return _with(F.aggregate(chunk, start, within), lambda x: F.struct(
+            x["state"].alias("state"), F.concat(done["out"], F.array(x["out"])).alias("out")))
+
+    start = F.struct(begin.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+    return _with(items, lambda x: F.aggregate(_chunks(x), start, over, lambda done: F.flatten(done["out"])))
 
 
 def _spans(text: Column, rank: int, pattern: str, keep: Callable[[Column], Column]) -> Column:
@@ -56,15 +88,12 @@ def _spans(text: Column, rank: int, pattern: str, keep: Callable[[Column], Colum
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
 
-    def step(done: Column, pair: Column) -> Column:
-        start = (done["at"] + F.length(pair["before"])).cast("int")
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = (at + F.length(pair["before"])).cast("int")
         end = (start + F.coalesce(F.length(pair["match"]), F.lit(0))).cast("int")
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), pair["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return end, F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), pair["match"].alias("match"))
 
-    begun = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    found = F.filter(F.aggregate(pairs, begun, step, lambda x: x["spans"]),
-                     lambda x: x["match"].isNotNull() & keep(x["match"]))
+    found = F.filter(_scan(pairs, F.lit(0), step, _SPAN), lambda x: x["match"].isNotNull() & keep(x["match"]))
     # Most texts have no match, and are only searched once.
     return F.when(text.rlike(pattern), found).otherwise(none)
 
@@ -154,7 +183,7 @@ def _battery(token: Column) -> Column:
 
 def _random_looking(text: Column, least_evidence: int) -> Column:
     """Long tokens of letters and digits with so much evidence."""
-    return _spans(text, len(PATTERNS), MIXED_TOKEN, lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]")
+    return _spans(text, _RANDOM, MIXED_TOKEN, lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]")
                   & (_battery(m) >= least_evidence))
 
 
@@ -175,11 +204,47 @@ def evidence_cutoff(texts: DataFrame) -> int:
     return MAX_EVIDENCE + 1 if found is None else found
 
 
+def _free_spans(spans: Column) -> Column:
+    """Sorted spans without the random strings that overlap one of a known pattern."""
+    def forward(reach: Column, x: Column) -> tuple[Column, Column]:
+        is_random = x["rank"] == _RANDOM
+        return (F.when(is_random, reach).otherwise(F.greatest(reach, x["end"])),
+                F.struct(x.alias("span"), (~is_random | (reach <= x["start"])).alias("free")))
+
+    def backward(next_start: Column, x: Column) -> tuple[Column, Column]:
+        span, is_random = x["span"], x["span"]["rank"] == _RANDOM
+        return (F.when(is_random, next_start).otherwise(span["start"]),
+                F.struct(span.alias("span"), (x["free"] & (~is_random | (next_start >= span["end"]))).alias("free")))
+
+    kind = f"struct<span:{_SPAN},free:boolean>"
+    marked = F.reverse(_scan(spans, F.lit(0), forward, kind))
+    marked = F.reverse(_scan(marked, F.lit(2**31 - 1), backward, kind))
+    return F.transform(F.filter(marked, lambda x: x["free"]), lambda x: x["span"])
+
+
 def _all_spans(text: Column, known: Column, cutoff: int) -> Column:
     """The known patterns' spans, and random strings that overlap none of them."""
-    extra = F.filter(_random_looking(text, cutoff), lambda x: ~F.exists(
-        known, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
-    return F.array_sort(F.concat(known, extra))
+    both = F.struct(known.alias("known"), _random_looking(text, cutoff).alias("extra"))
+    return _with(both, lambda x: F.when(F.size(x["extra"]) == 0, x["known"]).otherwise(
+        _free_spans(F.array_sort(F.concat(x["known"], x["extra"])))))
+
+
+def _redacted(text: Column, spans: Column) -> Column:
+    """The text with a placeholder for each of its (one or more) spans."""
+    # Each piece of text before a placeholder; a span that starts inside the one before has none.
+    pieces = F.filter(_scan(spans, F.lit(0), lambda at, x: (F.greatest(at, x["end"]), F.struct(
+        at.alias("start"), x["start"].alias("stop"))), "struct<start:int,stop:int>"), lambda x: x["start"] <= x["stop"])
+
+    def joined(chunk: Column) -> Column:
+        # Finding a place in a text takes a walk from its start, so each chunk is cut out first.
+        first = F.get(chunk, F.lit(0))["start"]
+        part = F.substring(text, first + 1, F.element_at(chunk, -1)["stop"] - first)
+        return _with(part, lambda own: F.array_join(F.transform(chunk, lambda x: F.concat(
+            F.substring(own, x["start"] - first + 1, x["stop"] - x["start"]), F.lit(PLACEHOLDER))), ""))
+
+    end = F.array_max(F.transform(spans, lambda x: x["end"]))
+    return F.concat(F.array_join(_with(pieces, lambda x: F.transform(_chunks(x), joined)), ""),
+                    F.substring(text, end + 1, F.length(text)))
 
 
 def _listed(spans: Column) -> Column:
@@ -214,19 +279,9 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     Null texts stay null; an empty table gives an empty result.
     """
     text, order, found = F.col("text"), docs.columns, free_name(docs, "secret_spans")
-    begun = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def step(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return (F.when(span["start"] < done["at"], F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                                                            done["text"].alias("text")))
-                .otherwise(F.struct(span["end"].alias("at"), F.concat(done["text"], between, F.lit(PLACEHOLDER)).alias("text"))))
-
     spans = _all_spans(text, _pattern_spans(text), evidence_cutoff(docs))
-    clean = F.aggregate(found, begun, step,
-                        lambda x: F.concat(x["text"], F.substring(text, x["at"] + 1, F.length(text))))
     return (docs.withColumn(found, spans)
-            .withColumn("text", F.when(F.size(found) > 0, clean).otherwise(text)).select(*order))
+            .withColumn("text", F.when(F.size(found) > 0, _redacted(text, F.col(found))).otherwise(text)).select(*order))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
