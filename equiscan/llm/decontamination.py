@@ -10,7 +10,6 @@ five-word shingles in the document's passage decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,8 @@ from equiscan.llm.words import (PLAIN_CODES, mix, rows_of, string_bytes, text_sl
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-ITEMS_AT_ONCE = 20_000
-"""Items sent to the tasks at a time; more take further passes over the documents."""
+ITEMS_AT_ONCE, CHARS_AT_ONCE = 20_000, 50_000_000
+"""Items, and characters of them, sent to the tasks at a time; more take further passes over the documents."""
 
 #: Window widths in words; an item uses the largest that it fills, at its start and at its end.
 _WIDTHS = (1, 2, 3, 4, 5, 7, 10, 14, 20, 29, 42, 62, 90)
@@ -64,22 +63,35 @@ def _block_of(hashes: np.ndarray, block: int) -> np.ndarray:
     return hashes.astype("<u8", copy=False).view("<u2")[block::_BLOCKS]
 
 
+def _shingles(words: np.ndarray) -> np.ndarray:
+    """The distinct shingles of an item's words, sorted; a shorter item is one shingle."""
+    return np.unique(window_hashes(words, min(SHINGLE_WORDS, len(words)))) if len(words) else np.zeros(0, np.uint64)
+
+
 class BenchmarkIndex:
-    """SimHashes, shingles and shingle weights of benchmark items."""
+    """SimHashes, shingles and shingle weights of benchmark items.
+
+    ``items`` has their ids, texts and the shingles that they share with others
+    of the benchmark's ``total`` items, with the number of items that have each.
+    """
 
-    def __init__(self, items: list[tuple]):
+    def __init__(self, items: list[tuple], total: int):
         self.ids = [x[0] for x in items]
         data, offsets = string_bytes(pa.array([x[1] for x in items], pa.string()))
         starts, _, firsts = word_spans(data, offsets)
         words = word_hashes(data, starts, PLAIN_CODES)
         counters = bit_counters(words)
         self.sizes = np.diff(firsts)
-        shingles = [np.unique(window_hashes(words[a:b], min(SHINGLE_WORDS, b - a)))
-                    for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
-        known, counts = np.unique(np.concatenate([*shingles, np.zeros(0, np.uint64)]), return_counts=True)
-        # A shingle that many items share says little about any of them.
-        rarity = np.log1p(len(items) / counts) if len(known) else counts
-        self.shingles = [(x, rarity[np.searchsorted(known, x)]) for x in shingles]
+        shingles = [_shingles(words[a:b]) for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
+        known = np.unique(np.concatenate([*shingles, np.zeros(0, np.uint64)]))
+        self.shingles = []
+        for own, (_, _, shared) in zip(shingles, items, strict=True):
+            counts = np.ones(len(own))
+            if shared:
+                which, often = zip(*shared, strict=True)
+                counts[np.searchsorted(own, np.array(which, np.int64).view(np.uint64))] = often
+            # A shingle that many items share says little about any of them.
+            self.shingles.append((own, np.log1p(total / counts)))
         # A match has at least so many of its item's shingles, were they the heaviest.
         self.needed = [int(np.searchsorted(np.cumsum(-np.sort(-w)), MIN_SIMILARITY * w.sum() - 1e-9)) + 1
                        for _, w in self.shingles]
@@ -149,12 +161,37 @@ class BenchmarkIndex:
         return [(row, item, alike, -start) for (row, item), (alike, start) in sorted(best.items())]
 
 
+def _with_shared_shingles(items: DataFrame) -> DataFrame:
+    """``items`` (item_id, text) and, in ``shared``, each shingle that other items have too, with their number."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            data, offsets = string_bytes(batch.column("text"))
+            starts, _, firsts = word_spans(data, offsets)
+            words = word_hashes(data, starts, PLAIN_CODES)
+            own = [_shingles(words[a:b]) for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
+            of = np.repeat(np.arange(len(own)), [len(x) for x in own])
+            yield pa.RecordBatch.from_arrays([batch.column("item_key").take(pa.array(of)),
+                                              pa.array(np.concatenate(own).view(np.int64))], ["item_key", "shingle"])
+
+    items = items.withColumn("item_key", F.sha2(F.concat_ws(" ", F.col("item_id").cast("string"), "text"), 256))
+    shingles = map_batches(items.select("item_key", "text"), split, "item_key string, shingle long")
+    often = shingles.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = shingles.join(often, "shingle").groupBy("item_key").agg(F.collect_list(F.struct("shingle", "n")).alias("shared"))
+    return items.join(shared, "item_key", "left").select("item_id", "text", "shared")
+
+
 def _indexes(benchmark: DataFrame) -> Iterator:
     """The items in blocks of bounded size, each ready to be sent to all tasks."""
-    items = (benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
-             .toLocalIterator())
-    while block := list(islice(items, ITEMS_AT_ONCE)):
-        yield benchmark.sparkSession.sparkContext.broadcast(BenchmarkIndex(block))
+    items = benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
+    total, block, chars = items.count(), [], 0
+    for item in _with_shared_shingles(items).toLocalIterator():
+        block.append(item)
+        chars += len(item.text)
+        if len(block) == ITEMS_AT_ONCE or chars >= CHARS_AT_ONCE:
+            yield benchmark.sparkSession.sparkContext.broadcast(BenchmarkIndex(block, total))
+            block, chars = [], 0
+    if block:
+        yield benchmark.sparkSession.sparkContext.broadcast(BenchmarkIndex(block, total))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -184,7 +221,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text holds no benchmark item."""
+    """The rows of ``docs``, with all their columns, whose text holds no benchmark item; null texts stay."""
     for index in _indexes(benchmark):
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
