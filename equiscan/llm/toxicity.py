@@ -27,7 +27,6 @@ from equiscan.llm.tables import map_batches, read_table
 from equiscan.llm.words import string_bytes, text_slices
 
 MAX_LABELLED = 12_000
-MAX_LEXICON = 20_000
 FOLDS, HELD_OUT_FOLD = 4, 2
 THRESHOLD = 0.3
 
@@ -35,14 +34,17 @@ THRESHOLD = 0.3
 LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l", "(": "c"}
 SWAP_COST, SKIP_SIGN_COST, SKIP_REPEAT_COST = 1.0, 12.0, 4.5
-LONGEST_WORD = 60
 MAX_REMEMBERED = 500_000
+LONGEST_REMEMBERED = 60
+"""Tokens kept for the next text that has them, and their length; longer ones are read each time."""
 
 _SYMBOLS = 28
 """Codes of the language model: 0 between words, 1 to 26 the letters, 27 a letter beyond ASCII."""
 _SPACED_OUT = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
 _TAIL = re.compile(r"([^\w\s])\1{2,}$")
 _REPEATED = re.compile(r"(.)\1")
+#: Three of a sign that is repeated more often, or of signs that stand for no letter, and the rest of them.
+_PADDING = re.compile(r"((.)\2\2)\2+|((?:[^\w\s@$!|+€£(]|_){3})(?:[^\w\s@$!|+€£(]|_)+")
 _PREFIXES = range(4, 10)
 
 
@@ -60,6 +62,15 @@ def _code(letter: str) -> int:
     return ord(letter) - 96 if "a" <= letter <= "z" else 27 if ord(letter) > 127 else 0
 
 
+def _spelled(path: tuple | None) -> str:
+    """The letters of a path, which holds its last letter and the path before it."""
+    letters = []
+    while path:
+        letter, path = path
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
 def count_trigrams(docs: DataFrame) -> np.ndarray:
     """How often each three letter codes follow each other, over all texts.
 
@@ -98,9 +109,9 @@ class Restorer:
 
     def restore(self, token: str) -> str:
         """The likeliest clean word behind a lower-case token."""
-        paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-        before = ""
-        for sign in token[:LONGEST_WORD]:
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
+        before, settled, unsettled = "", [], 0
+        for sign in token:
             if sign.isalpha():
                 choices = [(sign, 0.0)]
                 if sign == before:
@@ -108,16 +119,22 @@ class Restorer:
             else:
                 choices = [(x, SWAP_COST) for x in LOOK_ALIKES.get(sign, "")]
                 choices.append(("", SKIP_SIGN_COST if choices and sign != before else 0.0))
-            after: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, word) in paths.items():
+            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (cost, path) in paths.items():
                 for letter, price in choices:
                     c = _code(letter) if letter else b
                     to = (b, c) if letter else (a, b)
                     total = cost + price + (self.costs[a][b][c] if letter else 0.0)
                     if to not in after or total < after[to][0]:
-                        after[to] = (total, word + letter)
-            paths, before = after, sign
-        return min((cost + self.costs[a][b][0], word) for (a, b), (cost, word) in paths.items())[1]
+                        after[to] = (total, (letter, path) if letter else path)
+            paths, before, unsettled = after, sign, unsettled + 1
+            if unsettled > 100 and len(paths) == 1:
+                # All readings agree so far, so a long token needs little memory.
+                (state, (cost, path)), = paths.items()
+                settled.append(_spelled(path))
+                paths, unsettled = {state: (cost, None)}, 0
+        last = min((cost + self.costs[a][b][0], _spelled(path)) for (a, b), (cost, path) in paths.items())[1]
+        return "".join([*settled, last])
 
 
 @dataclass
@@ -132,12 +149,13 @@ class Scorer:
 
     def read(self, token: str) -> str:
         """The clean, lower-case form of a token as written."""
-        word = _TAIL.sub("", token.lower()).rstrip("!|").strip(".,;:?*#%&\"'()[]{}<>-_~^`=")
+        word = _PADDING.sub(r"\1\3", token.lower())
+        word = _TAIL.sub("", word).rstrip("!|").strip(".,;:?*#%&\"'()[]{}<>-_~^`=")
         if not word.isalpha():
-            # Numbers and long strings of mixed signs hide no word.
+            # Numbers hide no word.
             letters = sum(map(str.isalpha, word))
-            return self.restorer.restore(word) if 3 <= len(word) <= LONGEST_WORD and 3 * letters >= len(word) else ""
-        if len(word) <= LONGEST_WORD and _REPEATED.search(word):
+            return self.restorer.restore(word) if len(word) >= 3 and 3 * letters >= len(word) else ""
+        if _REPEATED.search(word):
             short = _REPEATED.sub(r"\1", _REPEATED.sub(r"\1", word))
             if re.search(r"(.)\1\1", word) or short in self.lexicon:
                 return self.restorer.restore(word)
@@ -154,7 +172,7 @@ class Scorer:
             word = known.get(token)
             if word is None:
                 word = self.read(token)
-                if len(token) <= LONGEST_WORD:
+                if len(token) <= LONGEST_REMEMBERED:
                     known[token] = word
             out.add(word)
         out.discard("")
@@ -192,7 +210,7 @@ def learn_lexicon(sample: DataFrame, scorer: Scorer) -> dict[str, float]:
 
     A weight is the logarithm of how much more often the part occurs in toxic
     documents, less its standard error; parts within 3.5 standard errors of
-    no difference are left out.
+    no difference are left out. The size of the labelled sample bounds the lexicon.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
@@ -215,8 +233,7 @@ def learn_lexicon(sample: DataFrame, scorer: Scorer) -> dict[str, float]:
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     # The totals are one row.
     marked = (parts.filter("part != '' AND toxic > 2").crossJoin(F.broadcast(totals))
-              .select("part", ratio.alias("ratio"), error.alias("error")).filter("ratio > 3.5 * error")
-              .orderBy(F.desc(F.col("ratio") / F.col("error")), "part").limit(MAX_LEXICON))
+              .select("part", ratio.alias("ratio"), error.alias("error")).filter("ratio > 3.5 * error"))
     return {x.part: x.ratio - x.error for x in marked.collect()}
 
 
@@ -273,7 +290,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that score under the threshold."""
+    """The rows of ``docs``, with all their columns, that score under the threshold; null texts score as empty ones."""
     scorer = docs.sparkSession.sparkContext.broadcast(fit_scorer(docs, labels, max_labelled))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
