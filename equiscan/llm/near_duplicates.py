@@ -12,6 +12,7 @@ all, less than once in 2,000 pairs at a similarity of 0.8, can be missed.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equiscan.llm.bloom import with_possible
 from equiscan.llm.components import connected_components
 from equiscan.llm.tables import free_name, map_batches, read_table, save_step
 from equiscan.llm.words import mix, string_bytes, text_slices, window_hashes, word_hashes, word_spans
@@ -191,17 +193,34 @@ def likely_links(texts: DataFrame) -> DataFrame:
     return map_batches(in_blocks(met, "band", F.ceil(F.col("n") / BLOCK_ROWS)), compare, "a long, b long")
 
 
+def with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` with, for its text_key and doc_id, the compressed text of one such document as ``packed``.
+
+    All other documents stay where they are, copies of the same text too.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            packed = [zlib.compress(x.encode(), 1) for x in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("copy"), pa.array(packed, pa.binary())], ["copy", "packed"])
+
+    # A null id is left out of the list, so it has a value of its own.
+    copy = F.unhex(F.md5(F.concat_ws(" ", F.hex("text_key"), F.col("doc_id").cast("string")).cast("binary")))
+    wanted = wanted.withColumn("copy", copy).drop("text_key", "doc_id")
+    found = with_possible(docs.select(copy.alias("copy"), "text"), "copy", wanted, wanted.count()).filter("possible")
+    # Rows that share both id and text meet in their tasks first.
+    packed = map_batches(found.select("copy", "text"), pack, "copy binary, packed binary").dropDuplicates(["copy"])
+    return wanted.join(packed, "copy").drop("copy")
+
+
 def exact_links(texts: DataFrame, docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Links between texts of the same component whose weighted shingle similarity is high enough."""
     members = groups.join(texts.select("node", "text_key", "doc_id", "n_chars"), "node")
     sizes = members.groupBy("component").agg(F.sum("n_chars").alias("chars"))
-    members = members.drop("n_chars").withColumnRenamed("text_key", "key").withColumnRenamed("doc_id", "id")
-    met = (docs.join(members, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
-           .select("node", "component", "text").dropDuplicates(["node"]).join(sizes, "component"))
+    met = with_texts(docs, save_step(members.drop("n_chars").join(sizes, "component")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "component"):
-            weights = shingle_weights(table["text"])
+            weights = shingle_weights(pa.array(map(zlib.decompress, table["packed"].to_pylist()), pa.large_binary()))
             totals = np.array([w.sum() for _, w in weights])
 
             def likeness(a: int, b: int, weights=weights, totals=totals) -> Callable[[int], np.ndarray]:
